@@ -155,3 +155,366 @@ MART_SQL = with_base("\nSELECT * FROM mart")
 DAILY_SNAPSHOTS_SQL = with_base("""
 SELECT snapshot_date, run_ts, CAST(hour(make_timestamp(epoch_us(run_ts) + 32400000000)) AS INTEGER) AS snapshot_hour
 FROM days""")
+
+# Collection runs
+
+SNAPSHOTS_BY_ARRIVAL_SQL = with_base("""
+, landed AS (
+  SELECT r.run_ts, r.shard, r.attempt, max(r.received_at) AS landed_at
+  FROM api_responses r JOIN counted c USING (run_ts, shard, attempt) GROUP BY ALL
+), slot AS (
+  SELECT run_ts, CAST(make_timestamp(epoch_us(run_ts) + 32400000000) AS DATE) AS snapshot_date,
+         max(landed_at) AS landed_at
+  FROM landed GROUP BY ALL
+)
+SELECT snapshot_date, run_ts, landed_at FROM slot
+QUALIFY row_number() OVER (PARTITION BY snapshot_date ORDER BY landed_at DESC, run_ts DESC) = 1""")
+
+COLLECTION_RUN_REPORT_SQL = r"""
+WITH att AS (
+  SELECT run_ts, shard, attempt, count(*) AS requests,
+    count(*) FILTER (WHERE status <> 200) AS failed,
+    coalesce(bool_or(page IS NULL AND status = 200), false) AS first_ok,
+    max(CASE WHEN page IS NULL AND status = 200 AND regexp_full_match(total, '[0-9]+')
+             THEN TRY_CAST(total AS BIGINT) END) AS reported_total
+  FROM api_responses GROUP BY ALL
+), counted AS (
+  SELECT run_ts, shard, max(attempt) AS attempt FROM att WHERE first_ok GROUP BY ALL
+), delivered AS (
+  SELECT r.run_ts, r.shard, r.attempt, count(*) AS items, count(DISTINCT i.id) AS distinct_ids
+  FROM (SELECT DISTINCT response_id, item_no, id FROM feed_items) i
+  JOIN api_responses r USING (response_id) WHERE r.status = 200 GROUP BY ALL
+)
+SELECT a.run_ts, a.shard, a.attempt, a.requests, a.failed, a.first_ok, a.reported_total,
+  CAST(ceil(a.reported_total / 110.0) AS BIGINT) AS planned_pages,
+  coalesce(d.items, 0) AS items, coalesce(d.distinct_ids, 0) AS distinct_ids,
+  coalesce(a.attempt = c.attempt, false) AS counted
+FROM att a LEFT JOIN delivered d USING (run_ts, shard, attempt)
+LEFT JOIN counted c ON c.run_ts = a.run_ts AND c.shard = a.shard"""
+
+FAILED_PAGES_SQL = r"""
+WITH att AS (
+  SELECT run_ts, shard, attempt, max(TRY_CAST(total AS BIGINT)) AS total
+  FROM api_responses
+  WHERE page IS NULL AND status = 200 AND regexp_full_match(total, '[0-9]+') GROUP BY ALL
+), planned AS (
+  SELECT run_ts, shard, attempt, CAST(unnest(range(1, CAST(ceil(total / 110.0) AS BIGINT) + 1)) AS INTEGER) AS page
+  FROM att WHERE total > 0
+)
+SELECT p.run_ts, p.shard, p.attempt, p.page FROM planned p
+WHERE NOT EXISTS (
+  SELECT 1 FROM api_responses r
+  WHERE r.run_ts = p.run_ts AND r.shard = p.shard AND r.attempt = p.attempt
+    AND r.page = p.page AND r.status = 200)"""
+
+LATE_RESPONSES_SQL = """
+SELECT response_id, run_ts, shard, attempt, page, status,
+  CAST(floor((epoch_us(received_at) - epoch_us(requested_at)) / 1000000) AS BIGINT) AS lag_seconds
+FROM api_responses WHERE epoch_us(received_at) - epoch_us(requested_at) > 7200000000"""
+
+DUPLICATE_DELIVERIES_SQL = with_base("""
+SELECT s.run_ts, s.shard, i.id, count(*) AS copies,
+  count(DISTINCT coalesce(CAST(s.page AS VARCHAR), 'first')) AS pages
+FROM items i JOIN slot_resp s USING (response_id)
+WHERE i.id IS NOT NULL GROUP BY ALL HAVING count(*) >= 2""")
+
+# Dashboard reports, one answer per mart day
+
+
+def _top_per_day(value: str, agg: str, order: str, k: int = 10, where: str = "") -> str:
+    return with_base(f"""
+, per AS (
+  SELECT snapshot_date, id, {agg}({value}) AS {value}, min(title) AS title, min(company_name) AS company_name
+  FROM mart WHERE id IS NOT NULL GROUP BY ALL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY snapshot_date ORDER BY {order}, id) AS rank
+  FROM per {where}
+)
+SELECT snapshot_date, CAST(rank AS INTEGER) AS rank, id, {value}, title, company_name
+FROM ranked WHERE rank <= {k}""")
+
+
+TOP_VIEWED_SQL = _top_per_day("read_cnt", "max", "read_cnt DESC NULLS LAST")
+TOP_APPLIED_SQL = _top_per_day("apply_cnt", "max", "apply_cnt DESC NULLS LAST")
+NEWEST_POSTINGS_SQL = _top_per_day("posting_date", "max", "posting_date DESC NULLS LAST")
+CLOSING_SOON_SQL = _top_per_day(
+    "expiration_date",
+    "min",
+    "expiration_date",
+    where="WHERE expiration_date BETWEEN snapshot_date AND snapshot_date + INTERVAL 3 DAY",
+)
+
+POSTINGS_BY_REGION_SQL = with_base("""
+SELECT snapshot_date, split_part(location_name, ' ', 1) AS region, count(DISTINCT id) AS postings
+FROM mart GROUP BY ALL""")
+
+POSTINGS_BY_EDUCATION_SQL = with_base("""
+SELECT snapshot_date, required_education_level_name, count(DISTINCT id) AS postings
+FROM mart GROUP BY ALL""")
+
+POSTINGS_BY_EXPERIENCE_SQL = with_base("""
+SELECT snapshot_date, experience_level_name, count(DISTINCT id) AS postings
+FROM mart GROUP BY ALL""")
+
+POSTINGS_BY_KEYWORD_SQL = with_base("""
+SELECT snapshot_date, keyword, count(DISTINCT id) AS postings
+FROM mart WHERE keyword <> '' GROUP BY ALL""")
+
+POSTINGS_BY_JOB_SQL = with_base("""
+SELECT snapshot_date, job_name, count(DISTINCT id) AS postings FROM mart GROUP BY ALL""")
+
+INDUSTRY_TREND_DAILY_SQL = with_base("""
+SELECT snapshot_date, industry_name, posting_date, count(DISTINCT id) AS postings
+FROM mart GROUP BY ALL""")
+
+INDUSTRY_TREND_WEEKLY_SQL = with_base("""
+SELECT snapshot_date, industry_name, CAST(date_trunc('week', posting_date) AS DATE) AS week,
+  count(DISTINCT id) AS postings
+FROM mart GROUP BY ALL""")
+
+BENEFITS_BY_JOB_SQL = with_base("""
+SELECT snapshot_date, job_name, keyword, count(DISTINCT id) AS postings
+FROM mart WHERE keyword IN (SELECT keyword FROM benefit_terms) GROUP BY ALL""")
+
+APPLY_RATE_BY_JOB_SQL = with_base("""
+, per AS (
+  SELECT snapshot_date, id, max(read_cnt) AS read_cnt, max(apply_cnt) AS apply_cnt
+  FROM mart WHERE id IS NOT NULL GROUP BY ALL
+), jobs AS (SELECT DISTINCT snapshot_date, id, job_name FROM mart WHERE id IS NOT NULL)
+SELECT j.snapshot_date, j.job_name, count(*) AS postings,
+  coalesce(sum(p.read_cnt), 0) AS reads, coalesce(sum(p.apply_cnt), 0) AS applies,
+  CASE WHEN coalesce(sum(p.read_cnt), 0) <> 0
+       THEN coalesce(sum(p.apply_cnt), 0) / coalesce(sum(p.read_cnt), 0) END AS apply_rate
+FROM jobs j JOIN per p USING (snapshot_date, id) GROUP BY ALL""")
+
+COMPANY_POSTING_COUNTS_SQL = with_base("""
+, c AS (
+  SELECT snapshot_date, company_name, count(DISTINCT id) AS postings
+  FROM mart WHERE id IS NOT NULL AND company_name IS NOT NULL GROUP BY ALL
+)
+SELECT snapshot_date, company_name, postings,
+  CAST(rank() OVER (PARTITION BY snapshot_date ORDER BY postings DESC) AS INTEGER) AS rank
+FROM c""")
+
+DAILY_SUMMARY_SQL = with_base("""
+, per AS (
+  SELECT snapshot_date, count(DISTINCT id) AS postings, count(DISTINCT company_name) AS companies,
+         count(*) AS mart_rows
+  FROM mart GROUP BY ALL
+)
+SELECT d.snapshot_date, coalesce(p.postings, 0) AS postings, coalesce(p.companies, 0) AS companies,
+  coalesce(p.mart_rows, 0) AS mart_rows
+FROM days d LEFT JOIN per p USING (snapshot_date)""")
+
+# Reports on the newest mart day
+
+_LATEST = """
+, latest AS (SELECT * FROM mart WHERE snapshot_date = (SELECT max(snapshot_date) FROM mart))
+"""
+
+REGION_JOB_CUBE_SQL = with_base(_LATEST + """
+, pairs AS (
+  SELECT DISTINCT split_part(location_name, ' ', 1) AS region, job_name, id
+  FROM latest WHERE id IS NOT NULL
+)
+SELECT region, job_name, CAST(grouping(region, job_name) AS INTEGER) AS level, count(DISTINCT id) AS postings
+FROM pairs GROUP BY CUBE (region, job_name)""")
+
+EDUCATION_EXPERIENCE_ROLLUP_SQL = with_base(_LATEST + """
+SELECT required_education_level_name, experience_level_name,
+  CAST(grouping(required_education_level_name) + grouping(experience_level_name) AS INTEGER) AS level,
+  count(DISTINCT id) AS postings
+FROM latest WHERE id IS NOT NULL
+GROUP BY ROLLUP (required_education_level_name, experience_level_name)""")
+
+SALARY_DISTRIBUTION_BY_JOB_SQL = with_base(_LATEST + """
+, b AS (SELECT job_name, salary_name, count(DISTINCT id) AS postings FROM latest WHERE id IS NOT NULL GROUP BY ALL),
+t AS (SELECT job_name, count(DISTINCT id) AS total FROM latest WHERE id IS NOT NULL GROUP BY ALL)
+SELECT b.job_name, b.salary_name, b.postings, b.postings / t.total AS share
+FROM b JOIN t USING (job_name)""")
+
+CLOSE_TYPE_BY_INDUSTRY_SQL = with_base(_LATEST + """
+SELECT industry_name, close_type_name, count(DISTINCT id) AS postings
+FROM latest WHERE id IS NOT NULL GROUP BY ALL""")
+
+POSTING_DURATION_BY_INDUSTRY_SQL = with_base(_LATEST + """
+, span AS (
+  SELECT id, min(posting_date) AS start_day, max(expiration_date) AS end_day
+  FROM latest WHERE id IS NOT NULL GROUP BY id
+), ok AS (
+  SELECT id, datediff('day', start_day, end_day) AS days FROM span
+  WHERE start_day IS NOT NULL AND end_day IS NOT NULL AND year(end_day) < 2099
+), ind AS (SELECT DISTINCT id, industry_name FROM latest WHERE id IS NOT NULL)
+SELECT industry_name, count(*) AS postings, avg(days) AS avg_days,
+  quantile_cont(days, 0.5) AS median_days
+FROM ind JOIN ok USING (id) GROUP BY ALL""")
+
+EXPIRY_CALENDAR_SQL = with_base(_LATEST + """
+SELECT expiration_date, count(DISTINCT id) AS postings
+FROM latest WHERE id IS NOT NULL AND expiration_date >= snapshot_date GROUP BY ALL""")
+
+BENEFIT_COVERAGE_BY_INDUSTRY_SQL = with_base(_LATEST + """
+SELECT industry_name, count(DISTINCT id) AS postings,
+  count(DISTINCT id) FILTER (WHERE keyword IN (SELECT keyword FROM benefit_terms)) AS with_benefit,
+  count(DISTINCT id) FILTER (WHERE keyword IN (SELECT keyword FROM benefit_terms)) / count(DISTINCT id) AS share
+FROM latest WHERE id IS NOT NULL GROUP BY ALL""")
+
+KEYWORD_PAIRS_SQL = with_base(_LATEST + """
+, kw AS (SELECT DISTINCT id, keyword FROM latest WHERE id IS NOT NULL AND keyword <> '')
+SELECT a.keyword AS keyword_a, b.keyword AS keyword_b, count(*) AS postings
+FROM kw a JOIN kw b ON a.id = b.id AND a.keyword < b.keyword GROUP BY ALL""")
+
+# Trends across mart days
+
+KEYWORD_DAILY_TREND_SQL = with_base("""
+, kc AS (
+  SELECT snapshot_date, keyword, count(DISTINCT id) AS postings
+  FROM mart WHERE id IS NOT NULL AND keyword <> '' GROUP BY ALL
+), seq AS (SELECT snapshot_date, lag(snapshot_date) OVER (ORDER BY snapshot_date) AS prev_date FROM days)
+SELECT k.snapshot_date, k.keyword, k.postings, coalesce(p.postings, 0) AS prev_postings,
+  k.postings - coalesce(p.postings, 0) AS change
+FROM kc k JOIN seq s ON s.snapshot_date = k.snapshot_date
+LEFT JOIN kc p ON p.snapshot_date = s.prev_date AND p.keyword = k.keyword""")
+
+RISING_KEYWORDS_SQL = with_base("""
+, last_day AS (SELECT max(snapshot_date) AS l FROM mart),
+kw AS (
+  SELECT keyword,
+    count(DISTINCT id) FILTER (WHERE snapshot_date BETWEEN l - INTERVAL 6 DAY AND l) AS recent,
+    count(DISTINCT id) FILTER (WHERE snapshot_date BETWEEN l - INTERVAL 13 DAY AND l - INTERVAL 7 DAY) AS earlier
+  FROM mart, last_day
+  WHERE id IS NOT NULL AND keyword <> '' AND snapshot_date BETWEEN l - INTERVAL 13 DAY AND l
+  GROUP BY keyword
+)
+SELECT CAST(row_number() OVER (ORDER BY recent - earlier DESC, keyword) AS INTEGER) AS rank,
+  keyword, recent, earlier, recent - earlier AS growth
+FROM kw ORDER BY rank LIMIT 20""")
+
+DAILY_POSTING_FLOW_SQL = with_base("""
+, s AS (SELECT DISTINCT snapshot_date, id FROM mart WHERE id IS NOT NULL),
+seq AS (SELECT snapshot_date, lag(snapshot_date) OVER (ORDER BY snapshot_date) AS prev_date FROM days),
+firsts AS (SELECT id, min(snapshot_date) AS first_day FROM s GROUP BY id)
+SELECT d.snapshot_date,
+  (SELECT count(*) FROM s WHERE s.snapshot_date = d.snapshot_date) AS postings,
+  (SELECT count(*) FROM firsts f WHERE f.first_day = d.snapshot_date) AS new_postings,
+  (SELECT count(*) FROM s p WHERE p.snapshot_date = d.prev_date
+     AND NOT EXISTS (SELECT 1 FROM s c WHERE c.snapshot_date = d.snapshot_date AND c.id = p.id)) AS closed_postings
+FROM seq d""")
+
+DAILY_VIEW_GROWTH_SQL = with_base("""
+, per AS (
+  SELECT snapshot_date, id, max(read_cnt) AS read_cnt, max(apply_cnt) AS apply_cnt
+  FROM mart WHERE id IS NOT NULL GROUP BY ALL
+), seq AS (SELECT snapshot_date, lag(snapshot_date) OVER (ORDER BY snapshot_date) AS prev_date FROM days)
+SELECT c.snapshot_date, c.id, c.read_cnt - p.read_cnt AS views_gained, c.apply_cnt - p.apply_cnt AS applies_gained
+FROM per c JOIN seq s ON s.snapshot_date = c.snapshot_date
+JOIN per p ON p.snapshot_date = s.prev_date AND p.id = c.id""")
+
+# Personalised reports
+
+_MATCHES = with_base(_LATEST + f"""
+, users AS (
+  SELECT user_id, job_name,
+    CASE region {" ".join(f"WHEN '{s}' THEN '{d}'" for s, d in PROVINCES.items())} ELSE region END AS want_region,
+    education, experience
+  FROM profiles WHERE job_name IS NOT NULL
+), matches AS (
+  SELECT DISTINCT u.user_id, m.id
+  FROM users u JOIN latest m ON m.job_name = u.job_name
+  WHERE m.id IS NOT NULL
+    AND (u.want_region IS NULL OR split_part(m.location_name, ' ', 1) = u.want_region)
+    AND (u.education IS NULL OR m.required_education_level_name = u.education)
+    AND (u.experience IS NULL OR m.experience_level_name = u.experience)
+), facts AS (
+  SELECT id, max(read_cnt) AS read_cnt, max(apply_cnt) AS apply_cnt, max(posting_date) AS posting_date,
+    min(expiration_date) AS expiration_date, max(snapshot_date) AS l
+  FROM latest WHERE id IS NOT NULL GROUP BY id
+)
+""")
+
+MATCH_PROFILES_SQL = _MATCHES + "SELECT user_id, id FROM matches"
+
+
+def _top_per_user(value: str, order: str, where: str = "") -> str:
+    return _MATCHES + f"""
+, ranked AS (
+  SELECT m.user_id, m.id, f.{value},
+    row_number() OVER (PARTITION BY m.user_id ORDER BY {order}, m.id) AS rank
+  FROM matches m JOIN facts f USING (id) {where}
+)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, id, {value} FROM ranked WHERE rank <= 5"""
+
+
+TOP_VIEWED_PER_USER_SQL = _top_per_user("read_cnt", "f.read_cnt DESC NULLS LAST")
+TOP_APPLIED_PER_USER_SQL = _top_per_user("apply_cnt", "f.apply_cnt DESC NULLS LAST")
+NEWEST_PER_USER_SQL = _top_per_user("posting_date", "f.posting_date DESC NULLS LAST")
+CLOSING_SOON_PER_USER_SQL = _top_per_user(
+    "expiration_date", "f.expiration_date", "WHERE f.expiration_date BETWEEN f.l AND f.l + INTERVAL 3 DAY"
+)
+
+MATCHES_PER_USER_SQL = _MATCHES + """
+, pc AS (SELECT user_id, count(*) AS postings FROM matches GROUP BY user_id),
+cc AS (
+  SELECT m.user_id, count(DISTINCT l.company_name) AS companies
+  FROM matches m JOIN latest l ON l.id = m.id GROUP BY m.user_id
+)
+SELECT p.user_id, coalesce(pc.postings, 0) AS postings, coalesce(cc.companies, 0) AS companies
+FROM profiles p LEFT JOIN pc USING (user_id) LEFT JOIN cc USING (user_id)"""
+
+# Recommendations
+
+SKILL_JOB_SIMILARITY_SQL = with_base(_LATEST + """
+, jobs AS (SELECT DISTINCT job_name FROM latest),
+jv AS (SELECT j.job_name, v.embedding FROM jobs j JOIN text_vectors v ON v.text = j.job_name),
+uv AS (SELECT p.user_id, v.embedding FROM profiles p JOIN text_vectors v ON v.text = p.skills
+       WHERE p.skills IS NOT NULL)
+SELECT uv.user_id, jv.job_name,
+  CASE WHEN list_dot_product(uv.embedding::DOUBLE[], uv.embedding::DOUBLE[]) > 0
+        AND list_dot_product(jv.embedding::DOUBLE[], jv.embedding::DOUBLE[]) > 0
+       THEN round(list_cosine_similarity(uv.embedding::DOUBLE[], jv.embedding::DOUBLE[]), 6) END AS score
+FROM uv CROSS JOIN jv""")
+
+RECOMMEND_POSTINGS_SQL = SKILL_JOB_SIMILARITY_SQL.replace(
+    "\nSELECT uv.user_id, jv.job_name,", "\n, scores AS (SELECT uv.user_id, jv.job_name,", 1
+) + """)
+, best AS (
+  SELECT s.user_id, l.id, max(s.score) AS score
+  FROM scores s JOIN (SELECT DISTINCT id, job_name FROM latest WHERE id IS NOT NULL) l USING (job_name)
+  WHERE s.score IS NOT NULL GROUP BY ALL
+)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, id, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, id) AS rank FROM best)
+WHERE rank <= 5"""
+
+TFIDF_SKILL_MATCH_SQL = with_base(_LATEST + f"""
+, docs AS (
+  SELECT DISTINCT id, lower(regexp_replace(keyword, {_STRIP}, '', 'g')) AS term
+  FROM latest WHERE id IS NOT NULL
+), docs2 AS (SELECT * FROM docs WHERE term <> ''),
+n AS (SELECT count(DISTINCT id) AS n FROM latest WHERE id IS NOT NULL),
+w AS (SELECT term, ln((SELECT n FROM n) / count(*)) AS w FROM docs2 GROUP BY term),
+dn AS (SELECT id, sqrt(sum(w * w)) AS norm FROM docs2 JOIN w USING (term) GROUP BY id),
+ut AS (
+  SELECT DISTINCT user_id, lower(regexp_replace(t, {_STRIP}, '', 'g')) AS term
+  FROM profiles, unnest(string_split(skills, ',')) AS s(t) WHERE skills IS NOT NULL
+), ut2 AS (SELECT ut.user_id, ut.term, w.w FROM ut JOIN w USING (term) WHERE ut.term <> ''),
+un AS (SELECT user_id, sqrt(sum(w * w)) AS norm FROM ut2 GROUP BY user_id),
+dots AS (
+  SELECT u.user_id, d.id, sum(u.w * u.w) AS dot FROM ut2 u JOIN docs2 d USING (term) GROUP BY ALL
+), scored AS (
+  SELECT d.user_id, d.id, round(d.dot / (un.norm * dn.norm), 6) AS score
+  FROM dots d JOIN un USING (user_id) JOIN dn USING (id)
+  WHERE un.norm * dn.norm > 0
+)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, id, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, id) AS rank
+  FROM scored WHERE score > 0)
+WHERE rank <= 5""")
+
+TITLE_SKILL_SEARCH_SQL = with_base(_LATEST + f"""
+, ut AS (
+  SELECT DISTINCT user_id, lower(regexp_replace(t, {_STRIP}, '', 'g')) AS term
+  FROM profiles, unnest(string_split(skills, ',')) AS s(t) WHERE skills IS NOT NULL
+), titles AS (SELECT DISTINCT id, lower(title) AS title FROM latest WHERE id IS NOT NULL AND title IS NOT NULL)
+SELECT u.user_id, t.id, count(DISTINCT u.term) AS matched_terms
+FROM ut u JOIN titles t ON contains(t.title, u.term) WHERE u.term <> '' GROUP BY ALL""")
