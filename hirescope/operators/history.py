@@ -26,17 +26,23 @@ def _latest_delivery(cols: list[str]) -> Column:
 
 
 def posting_lifecycle(lake: DataFrame) -> DataFrame:
-    """First and last slot, number of slots and peak counters per posting."""
-    rows = _with_id(lake)
-    return rows.groupBy("id").agg(
+    """First and last slot, number of slots and peak counters per posting.
+
+    Rows are first reduced per (posting, slot), so repeated deliveries count
+    once and the company name comes from the posting's last slot.
+    """
+    per_slot = _with_id(lake).groupBy("id", "run_ts").agg(
+        F.max("read_cnt").alias("read_cnt"),
+        F.max("apply_cnt").alias("apply_cnt"),
+        F.min("company_name").alias("company_name"),
+    )
+    return per_slot.groupBy("id").agg(
         F.min("run_ts").alias("first_seen"),
         F.max("run_ts").alias("last_seen"),
-        F.count_distinct("run_ts").alias("slots"),
+        F.count(F.lit(1)).alias("slots"),
         F.max("read_cnt").alias("max_read_cnt"),
         F.max("apply_cnt").alias("max_apply_cnt"),
-        F.max_by("company_name", F.struct("run_ts", F.col("company_name").isNotNull())).alias(
-            "company_name"
-        ),
+        F.max_by("company_name", "run_ts").alias("company_name"),
     )
 
 
@@ -67,9 +73,12 @@ def merge_current(state: DataFrame | None, slot_rows: DataFrame) -> DataFrame:
     return best.select("id", "s.*")
 
 
-def current_postings(state: DataFrame) -> DataFrame:
-    """The current-state table with `is_open`: seen in the newest slot overall."""
-    newest = state.agg(F.max("last_seen")).first()[0]
+def current_postings(state: DataFrame, newest_slot) -> DataFrame:
+    """The current-state table with `is_open`: last seen in the newest slot.
+
+    `newest_slot` is the greatest slot time of the processed snapshots.
+    """
+    newest = newest_slot
     return state.select(
         "id",
         "last_seen",

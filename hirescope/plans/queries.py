@@ -394,7 +394,8 @@ def current_postings_upsert(spark: SparkSession, root: str) -> DataFrame:
     rows = lake.lake_rows(*_inputs(spark, root))
     out = scratch_path(spark, "current")
     history.merge_current(None, rows).write.mode("overwrite").parquet(out)
-    return history.current_postings(spark.read.parquet(out))
+    newest = rows.agg(F.max("run_ts")).first()[0]
+    return history.current_postings(spark.read.parquet(out), newest)
 
 
 def posting_history_scd2(spark: SparkSession, root: str) -> DataFrame:

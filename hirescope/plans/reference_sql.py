@@ -518,3 +518,176 @@ TITLE_SKILL_SEARCH_SQL = with_base(_LATEST + f"""
 ), titles AS (SELECT DISTINCT id, lower(title) AS title FROM latest WHERE id IS NOT NULL AND title IS NOT NULL)
 SELECT u.user_id, t.id, count(DISTINCT u.term) AS matched_terms
 FROM ut u JOIN titles t ON contains(t.title, u.term) WHERE u.term <> '' GROUP BY ALL""")
+
+# Data quality and dictionaries
+
+_DELIVERED = """
+, delivered AS (
+  SELECT * FROM feed_items
+  WHERE response_id IN (SELECT response_id FROM api_responses WHERE status = 200)
+  QUALIFY row_number() OVER (PARTITION BY response_id, item_no) = 1
+)
+"""
+
+
+def _valid_instant(text: str) -> str:
+    return f"coalesce({_kst_date(text)} IS NOT NULL, false)"
+
+
+def _digits(text: str) -> str:
+    return f"coalesce(regexp_full_match({text}, '[0-9]+'), false)"
+
+
+QUARANTINE_BAD_ITEMS_SQL = with_base(_DELIVERED + f"""
+SELECT response_id, item_no, id, 'id' AS reason FROM delivered WHERE NOT {_digits('id')}
+UNION ALL
+SELECT response_id, item_no, id, 'posting_date' FROM delivered WHERE NOT {_valid_instant('posting_date')}
+UNION ALL
+SELECT response_id, item_no, id, 'expiration_date' FROM delivered WHERE NOT {_valid_instant('expiration_date')}
+UNION ALL
+SELECT response_id, item_no, id, 'counts' FROM delivered WHERE NOT ({_digits('read_cnt')} AND {_digits('apply_cnt')})
+UNION ALL
+SELECT response_id, item_no, id, 'location' FROM delivered
+WHERE position.location.name IS NULL OR position.location.name = ''""")
+
+FILTER_RULE_AUDIT_SQL = with_base(_DELIVERED + """
+SELECT position.job_mid_code.code AS job_mid_code, position.industry.code AS industry_code, count(*) AS items,
+  coalesce(contains(position.job_mid_code.code, '2'), false)
+    AND coalesce(starts_with(position.industry.code, '3'), false) AS kept_substring,
+  coalesce(list_contains(string_split_regex(position.job_mid_code.code, '\\s*,\\s*'), '2'), false)
+    AND coalesce(starts_with(position.industry.code, '3'), false) AS kept_token
+FROM delivered GROUP BY ALL""")
+
+JOB_CODE_DICTIONARY_SQL = with_base(_DELIVERED + """
+, lists AS (
+  SELECT id, string_split_regex(position.job_code.code, '\\s*,\\s*') AS codes,
+    string_split_regex(position.job_code.name, '\\s*,\\s*') AS names
+  FROM delivered WHERE position.job_code.code IS NOT NULL AND position.job_code.name IS NOT NULL
+), pairs AS (
+  SELECT id, unnest(codes) AS job_code, unnest(names) AS job_name FROM lists WHERE len(codes) = len(names)
+)
+SELECT job_code, job_name, count(DISTINCT id) AS postings FROM pairs GROUP BY ALL""")
+
+_ENTRIES = """
+, entries AS (
+  SELECT DISTINCT id, unnest(string_split_regex(location_name, '\\s*,\\s*')) AS entry
+  FROM lake WHERE location_name IS NOT NULL
+)
+"""
+
+LOCATION_NORMALIZATION_TABLE_SQL = with_base(_ENTRIES + """
+SELECT e.entry, n.location_name, count(DISTINCT e.id) AS postings
+FROM entries e JOIN loc_norm n USING (entry) GROUP BY ALL""")
+
+UNKNOWN_PROVINCES_SQL = with_base(_ENTRIES + f"""
+, heads AS (SELECT entry, p[1] AS head FROM loc_parts WHERE len(p) > 0)
+SELECT h.head, count(DISTINCT e.entry) AS entries, count(DISTINCT e.id) AS postings
+FROM entries e JOIN heads h USING (entry)
+WHERE h.head NOT IN ({", ".join(f"'{x}'" for kv in PROVINCES.items() for x in kv)})
+GROUP BY ALL""")
+
+_LATEST_SLOT = """
+, latest_slot_lake AS (
+  SELECT * FROM lake WHERE run_ts = (SELECT run_ts FROM days ORDER BY snapshot_date DESC LIMIT 1)
+)
+"""
+
+
+def _utc_date(text: str) -> str:
+    wall = f"TRY_CAST(regexp_extract({text}, {_ISO}, 1) || ' ' || regexp_extract({text}, {_ISO}, 2) AS TIMESTAMP)"
+    shifted = f"CASE WHEN regexp_extract({text}, {_ISO}, 3) = 'Z' THEN {wall} ELSE {wall} - INTERVAL 9 HOUR END"
+    return f"CAST({shifted} AS DATE)"
+
+
+KST_UTC_DAY_MISMATCH_SQL = with_base(_LATEST_SLOT + f"""
+, pairs AS (SELECT DISTINCT id, posting_date FROM latest_slot_lake WHERE id IS NOT NULL)
+SELECT id, posting_date, {_kst_date('posting_date')} AS kst_date, {_utc_date('posting_date')} AS utc_date
+FROM pairs WHERE {_kst_date('posting_date')} <> {_utc_date('posting_date')}""")
+
+EXPERIENCE_BOUNDS_BY_JOB_SQL = with_base(_LATEST_SLOT + """
+, jobs AS (
+  SELECT id, experience_level_min, experience_level_max,
+    unnest(string_split_regex(job_name, '\\s*,\\s*')) AS job_name
+  FROM latest_slot_lake WHERE id IS NOT NULL AND job_name IS NOT NULL
+)
+SELECT job_name, count(DISTINCT id) AS postings, min(experience_level_min) AS min_years,
+  max(experience_level_max) AS max_years,
+  count(DISTINCT id) FILTER (WHERE experience_level_max IS NULL) AS open_max
+FROM jobs GROUP BY ALL""")
+
+NEAR_DUPLICATE_POSTINGS_SQL = with_base(_LATEST_SLOT + f"""
+, keyed AS (
+  SELECT DISTINCT company_url,
+    lower(regexp_replace(regexp_replace(title, '{_WS}+', ' ', 'g'), {_STRIP}, '', 'g')) AS title_key, id
+  FROM latest_slot_lake WHERE id IS NOT NULL AND company_url IS NOT NULL AND title IS NOT NULL
+), sizes AS (SELECT company_url, title_key, count(*) AS group_size FROM keyed GROUP BY ALL HAVING count(*) >= 2)
+SELECT k.company_url, k.title_key, k.id, s.group_size FROM keyed k JOIN sizes s USING (company_url, title_key)""")
+
+# Posting history
+
+POSTING_LIFECYCLE_SQL = with_base("""
+, per_slot AS (
+  SELECT id, run_ts, max(read_cnt) AS read_cnt, max(apply_cnt) AS apply_cnt, min(company_name) AS company_name
+  FROM lake WHERE id IS NOT NULL GROUP BY ALL
+)
+SELECT id, min(run_ts) AS first_seen, max(run_ts) AS last_seen, count(*) AS slots,
+  max(read_cnt) AS max_read_cnt, max(apply_cnt) AS max_apply_cnt, arg_max(company_name, run_ts) AS company_name
+FROM per_slot GROUP BY id""")
+
+SLOT_CHANGES_SQL = with_base("""
+, seq AS (SELECT run_ts, lag(run_ts) OVER (ORDER BY run_ts) AS prev_run_ts FROM (SELECT DISTINCT run_ts FROM counted)),
+s AS (SELECT DISTINCT run_ts, id FROM lake WHERE id IS NOT NULL)
+SELECT q.run_ts, q.prev_run_ts,
+  (SELECT count(*) FROM s WHERE s.run_ts = q.run_ts) AS postings,
+  (SELECT count(*) FROM s c WHERE c.run_ts = q.run_ts
+     AND NOT EXISTS (SELECT 1 FROM s p WHERE p.run_ts = q.prev_run_ts AND p.id = c.id)) AS added,
+  CASE WHEN q.prev_run_ts IS NULL THEN 0 ELSE
+    (SELECT count(*) FROM s p WHERE p.run_ts = q.prev_run_ts
+       AND NOT EXISTS (SELECT 1 FROM s c WHERE c.run_ts = q.run_ts AND c.id = p.id)) END AS removed
+FROM seq q""")
+
+CURRENT_POSTINGS_SQL = with_base("""
+, r AS (
+  SELECT * FROM lake WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY run_ts DESC, response_id DESC, item_no DESC) = 1
+)
+SELECT id, run_ts AS last_seen, run_ts = (SELECT max(run_ts) FROM lake) AS is_open, title, company_name,
+  read_cnt, apply_cnt, expiration_date
+FROM r""")
+
+POSTING_HISTORY_SQL = with_base("""
+, obs AS (
+  SELECT id, run_ts, title, keyword, salary_name, close_type_name, expiration_date FROM lake
+  WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id, run_ts ORDER BY response_id DESC, item_no DESC) = 1
+), marked AS (
+  SELECT *, lag(run_ts) OVER w IS NULL OR NOT (
+      lag(title) OVER w IS NOT DISTINCT FROM title AND lag(keyword) OVER w IS NOT DISTINCT FROM keyword
+      AND lag(salary_name) OVER w IS NOT DISTINCT FROM salary_name
+      AND lag(close_type_name) OVER w IS NOT DISTINCT FROM close_type_name
+      AND lag(expiration_date) OVER w IS NOT DISTINCT FROM expiration_date) AS starts
+  FROM obs WINDOW w AS (PARTITION BY id ORDER BY run_ts)
+), v AS (SELECT * FROM marked WHERE starts)
+SELECT id, CAST(row_number() OVER w2 AS INTEGER) AS version, run_ts AS valid_from,
+  lead(run_ts) OVER w2 AS valid_to, lead(run_ts) OVER w2 IS NULL AS is_current,
+  title, keyword, salary_name, close_type_name, expiration_date
+FROM v WINDOW w2 AS (PARTITION BY id ORDER BY run_ts)""")
+
+BACKFILL_MART_DAYS_SQL = with_base("""
+SELECT * FROM mart WHERE snapshot_date BETWEEN DATE '2025-03-05' AND DATE '2025-03-07'""")
+
+RAW_SNAPSHOTS_SQL = with_base("""
+, first_total AS (
+  SELECT r.run_ts, r.shard, max(CASE WHEN regexp_full_match(r.total, '[0-9]+') THEN TRY_CAST(r.total AS BIGINT) END) AS total
+  FROM api_responses r JOIN counted c USING (run_ts, shard, attempt)
+  WHERE r.page IS NULL AND r.status = 200 GROUP BY ALL
+), per AS (
+  SELECT run_ts, shard, count(*) AS responses FROM slot_resp GROUP BY ALL
+), its AS (
+  SELECT s.run_ts, s.shard, count(*) AS items FROM items i JOIN slot_resp s USING (response_id) GROUP BY ALL
+)
+SELECT c.run_ts, c.shard, CAST(make_timestamp(epoch_us(c.run_ts) + 32400000000) AS DATE) AS snapshot_date,
+  CAST(hour(make_timestamp(epoch_us(c.run_ts) + 32400000000)) AS INTEGER) AS snapshot_hour,
+  c.attempt, coalesce(p.responses, 0) AS responses, coalesce(i.items, 0) AS items, f.total
+FROM counted c LEFT JOIN per p USING (run_ts, shard) LEFT JOIN its i USING (run_ts, shard)
+LEFT JOIN first_total f USING (run_ts, shard)""")
