@@ -28,7 +28,7 @@ from hirescope.operators import (
 from hirescope.plans import jobs
 from hirescope.schemas import LAKE_COLUMNS
 from hirescope.session import checkpoint_root, scratch_path
-from hirescope.sources import tables
+from hirescope.sources import raw_json, tables
 
 
 def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -122,6 +122,15 @@ def backfill_mart_days(
     return published.where(F.col("snapshot_date").between(F.lit(first), F.lit(last)))
 
 
+def land_raw_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Land every counted slot's responses as JSON envelopes; summarise what landed."""
+    out = scratch_path(spark, "raw")
+    raw_json.write_raw_snapshots(raw_json.raw_envelopes(*_inputs(spark, root)), out)
+    return raw_json.raw_snapshot_summary(raw_json.read_raw_json(spark, out)).select(
+        "run_ts", "shard", "snapshot_date", "snapshot_hour", "attempt", "responses", "items", "total"
+    )
+
+
 # Dashboard reports, one answer per mart day
 
 
