@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirescope.functions.dates import BUSINESS_TZ
+from hirescope.functions.dates import BUSINESS_TZ, date_from_path
 from hirescope.operators.collection import counted_responses, distinct_items, whole_number
 from hirescope.operators.lake import flatten_postings, it_condition
 from hirescope.schemas import ENVELOPE_DDL
@@ -144,3 +144,17 @@ def lake_rows_from_envelopes(envelopes: DataFrame, tz: str = BUSINESS_TZ) -> Dat
         F.col("item_no").cast("int").alias("item_no"),
         *flatten_postings(kept, api_names=True, tz=tz),
     )
+
+
+def read_dated_envelopes(spark: SparkSession, path: str) -> DataFrame:
+    """Read envelopes kept in `/YYYY/MM/DD/` folders, adding each row's day.
+
+    The day comes from the file's own path; a file outside such a folder
+    fails the read rather than landing on a wrong day.
+    """
+    rows = spark.read.schema(LINE_DDL).json(path)
+    return rows.select(
+        "*",
+        F.col("_metadata.file_path").alias("file_path"),
+        date_from_path(F.col("_metadata.file_path")).alias("snapshot_date"),
+    )
