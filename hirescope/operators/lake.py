@@ -72,13 +72,20 @@ def lake_rows(
     category: str = IT_CATEGORY,
     industry_prefix: str = IT_INDUSTRY_PREFIX,
     match: str = "substring",
+    files_per_slot: int | None = None,
 ) -> DataFrame:
     """Processed snapshot rows of every slot, with `run_ts` and `shard` kept.
 
-    The join to counted responses is planned by the optimizer: adaptive
-    execution broadcasts the response side when its measured size is small,
-    otherwise both sides shuffle on `response_id`, and that partitioning
-    already satisfies the deduplication on (response_id, item_no).
+    The IT filter runs in the scan. The join to counted responses is planned
+    by the optimizer: adaptive execution broadcasts the response side when
+    its measured size is small, otherwise both sides shuffle on
+    `response_id`. Landed-twice copies are identical rows and are removed
+    with one hash `distinct`; flattening runs after that shuffle.
+
+    With `files_per_slot`, the deduplicating shuffle is also the write
+    layout: rows are hash-partitioned by (slot, bucket of response_id), so a
+    slot is spread over that many tasks and files, and the distinct, whose
+    keys include those columns, needs no further exchange.
     """
     kept = items.where(
         it_condition(
@@ -92,15 +99,21 @@ def lake_rows(
     slots = counted_responses(responses, tz).select(
         "response_id", "run_ts", "shard", "snapshot_date", "snapshot_hour"
     )
-    joined = kept.join(slots, "response_id", "inner").dropDuplicates(["response_id", "item_no"])
-    return joined.select(
+    joined = kept.join(slots, "response_id", "inner")
+    if files_per_slot:
+        bucket = F.pmod(F.xxhash64("response_id"), F.lit(files_per_slot))
+        joined = joined.withColumn("_bucket", bucket).repartition(
+            "snapshot_date", "snapshot_hour", "_bucket"
+        )
+    deduped = joined.distinct()
+    return deduped.select(
         "snapshot_date",
         "snapshot_hour",
         "run_ts",
         "shard",
         "response_id",
         "item_no",
-        *flatten_postings(joined, tz=tz),
+        *flatten_postings(deduped, tz=tz),
     )
 
 
