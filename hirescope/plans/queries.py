@@ -265,39 +265,32 @@ def approx_top_keywords(spark: SparkSession, root: str) -> DataFrame:
 # Personalised reports
 
 
-def _matches(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    latest = _latest(spark, root)
-    users = tables.read_profiles(spark, root)
-    return profiles.match_profiles(latest, users), latest, users
+def _latest_and_users(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    return _latest(spark, root), tables.read_profiles(spark, root)
 
 
 def match_profiles(spark: SparkSession, root: str) -> DataFrame:
-    return _matches(spark, root)[0]
+    return profiles.match_profiles(*_latest_and_users(spark, root))
 
 
 def top_viewed_per_user(spark: SparkSession, root: str) -> DataFrame:
-    matches, latest, _ = _matches(spark, root)
-    return profiles.top_viewed_per_user(matches, latest)
+    return profiles.top_viewed_per_user(*_latest_and_users(spark, root))
 
 
 def top_applied_per_user(spark: SparkSession, root: str) -> DataFrame:
-    matches, latest, _ = _matches(spark, root)
-    return profiles.top_applied_per_user(matches, latest)
+    return profiles.top_applied_per_user(*_latest_and_users(spark, root))
 
 
 def newest_per_user(spark: SparkSession, root: str) -> DataFrame:
-    matches, latest, _ = _matches(spark, root)
-    return profiles.newest_per_user(matches, latest)
+    return profiles.newest_per_user(*_latest_and_users(spark, root))
 
 
 def closing_soon_per_user(spark: SparkSession, root: str) -> DataFrame:
-    matches, latest, _ = _matches(spark, root)
-    return profiles.closing_soon_per_user(matches, latest)
+    return profiles.closing_soon_per_user(*_latest_and_users(spark, root))
 
 
 def matches_per_user(spark: SparkSession, root: str) -> DataFrame:
-    matches, latest, users = _matches(spark, root)
-    return profiles.matches_per_user(matches, latest, users)
+    return profiles.matches_per_user(*_latest_and_users(spark, root))
 
 
 # Recommendations
@@ -310,11 +303,9 @@ def skill_job_similarity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recommend_postings(spark: SparkSession, root: str) -> DataFrame:
-    latest = _latest(spark, root)
-    scores = recommend.skill_job_similarity(
-        latest, tables.read_profiles(spark, root), tables.read_text_vectors(spark, root)
+    return recommend.recommend_for_users(
+        _latest(spark, root), tables.read_profiles(spark, root), tables.read_text_vectors(spark, root)
     )
-    return recommend.recommend_postings(latest, scores)
 
 
 def tfidf_skill_match(spark: SparkSession, root: str) -> DataFrame:
