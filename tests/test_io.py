@@ -111,3 +111,20 @@ def test_dated_folders(spark, scratch):
     )
     back = raw_json.read_dated_envelopes(spark, f"{scratch}/raw/*/*/*")
     assert {r[0] for r in back.select("snapshot_date").distinct().collect()} == {day}
+
+
+def test_latest_slot_by_file_time(spark, scratch):
+    import time
+
+    responses, items = _inputs(spark)
+    root = f"{scratch}/lake"
+    jobs.run_lake_job(responses, items, root)
+    by_slot = {r.snapshot_date: r.snapshot_hour for r in collection.select_daily_snapshots(responses).collect()}
+    day = min(by_slot)
+    rows = lake.lake_rows(responses, items).where(F.col("snapshot_date") == day)
+    earliest = rows.agg(F.min("snapshot_hour")).first()[0]
+    time.sleep(1.1)
+    rerun = rows.where(F.col("snapshot_hour") == earliest)
+    jobs.write_lake(rerun, rerun.select("snapshot_date", "snapshot_hour").distinct(), root)
+    chosen = {r.snapshot_date: r.snapshot_hour for r in jobs.latest_slots_by_file_time(spark, root).collect()}
+    assert chosen[day] == earliest != by_slot[day]
