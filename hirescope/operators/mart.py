@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from hirescope.functions.dates import BUSINESS_TZ, iso_to_date
 from hirescope.functions.location import normalize_location
 from hirescope.functions.text import split_list
-from hirescope.operators.collection import select_daily_snapshots
-from hirescope.operators.lake import lake_rows
+from hirescope.operators.collection import counted_responses, select_daily_snapshots
+from hirescope.operators.lake import it_condition, lake_rows
 from hirescope.schemas import MART_COLUMNS
 
 # Columns of the posting-grain frame besides the three list arrays.
@@ -114,10 +114,35 @@ def build_mart(responses: DataFrame, items: DataFrame, tz: str = BUSINESS_TZ) ->
     return explode_mart(day_postings(responses, items, tz))
 
 
-def latest_day(postings: DataFrame) -> DataFrame:
-    """Rows of the greatest snapshot_date only."""
-    last = postings.agg(F.max("snapshot_date").alias("snapshot_date"))
-    return postings.join(F.broadcast(last), "snapshot_date", "left_semi")
+def latest_day(postings: DataFrame, newest: DataFrame | None = None) -> DataFrame:
+    """Rows of the greatest snapshot_date only.
+
+    `newest` is a one-row frame holding that day (see `newest_mart_day`);
+    without it the day is taken from `postings` itself.
+    """
+    if newest is None:
+        newest = postings.agg(F.max("snapshot_date").alias("snapshot_date"))
+    return postings.join(F.broadcast(newest), "snapshot_date", "left_semi")
+
+
+def newest_mart_day(responses: DataFrame, items: DataFrame, tz: str = BUSINESS_TZ) -> DataFrame:
+    """One row: the greatest day that has mart rows.
+
+    Read from a narrow path: IT items whose three lists are present, joined
+    to the responses of each day's chosen slot. Copies do not change which
+    days have rows, so no deduplication (and no wide shuffle) is needed.
+    """
+    chosen = F.broadcast(select_daily_snapshots(responses, tz).select("run_ts"))
+    responses_of_days = counted_responses(responses, tz).join(chosen, "run_ts", "left_semi")
+    kept = items.where(
+        it_condition(F.col("position.job_mid_code.code"), F.col("position.industry.code"))
+        & F.col("keyword").isNotNull()
+        & F.col("position.job_code.name").isNotNull()
+        & F.col("position.location.name").isNotNull()
+    ).select("response_id")
+    return kept.join(responses_of_days.select("response_id", "snapshot_date"), "response_id").agg(
+        F.max("snapshot_date").alias("snapshot_date")
+    )
 
 
 def explode_column(postings: DataFrame, array_col: str, name: str) -> DataFrame:

@@ -40,7 +40,8 @@ def _postings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _latest(spark: SparkSession, root: str) -> DataFrame:
-    return mart.latest_day(_postings(spark, root))
+    responses, items = _inputs(spark, root)
+    return mart.latest_day(mart.day_postings(responses, items), mart.newest_mart_day(responses, items))
 
 
 def _daily(spark: SparkSession, root: str) -> DataFrame:
