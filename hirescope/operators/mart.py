@@ -94,10 +94,29 @@ def to_day_postings(latest: DataFrame, tz: str = BUSINESS_TZ) -> DataFrame:
     )
 
 
+def slot_lake_rows(responses: DataFrame, items: DataFrame, slots: DataFrame, tz: str = BUSINESS_TZ) -> DataFrame:
+    """Lake rows of the given slots only (`slots` has a `run_ts` column).
+
+    Counted attempts are decided within a slot, so keeping only the chosen
+    slots' responses is exact; the items join then drops every other slot's
+    items right after the scan, before the deduplicating shuffle. `slots`
+    is one row per day or fewer, so broadcasting it is bounded.
+    """
+    chosen = responses.join(F.broadcast(slots.select("run_ts").distinct()), "run_ts", "left_semi")
+    return lake_rows(chosen, items, tz)
+
+
 def day_postings(responses: DataFrame, items: DataFrame, tz: str = BUSINESS_TZ) -> DataFrame:
     """Posting-grain rows of every day's latest slot, ready for any report."""
-    lake = lake_rows(responses, items, tz)
-    return to_day_postings(latest_slot_rows(lake, select_daily_snapshots(responses, tz)), tz)
+    daily = select_daily_snapshots(responses, tz)
+    return to_day_postings(slot_lake_rows(responses, items, daily, tz), tz)
+
+
+def newest_day_postings(responses: DataFrame, items: DataFrame, tz: str = BUSINESS_TZ) -> DataFrame:
+    """Posting-grain rows of the newest mart day only; only its slot is processed."""
+    daily = select_daily_snapshots(responses, tz)
+    newest = daily.join(F.broadcast(newest_mart_day(responses, items, tz)), "snapshot_date", "left_semi")
+    return to_day_postings(slot_lake_rows(responses, items, newest, tz), tz)
 
 
 def explode_mart(postings: DataFrame) -> DataFrame:

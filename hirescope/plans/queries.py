@@ -40,8 +40,7 @@ def _postings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _latest(spark: SparkSession, root: str) -> DataFrame:
-    responses, items = _inputs(spark, root)
-    return mart.latest_day(mart.day_postings(responses, items), mart.newest_mart_day(responses, items))
+    return mart.newest_day_postings(*_inputs(spark, root))
 
 
 def _daily(spark: SparkSession, root: str) -> DataFrame:
@@ -53,7 +52,7 @@ def _latest_slot_lake(spark: SparkSession, root: str) -> DataFrame:
     responses, items = _inputs(spark, root)
     daily = collection.select_daily_snapshots(responses)
     newest = daily.agg(F.max_by("run_ts", "snapshot_date").alias("run_ts"))
-    return lake.lake_rows(responses, items).join(F.broadcast(newest), "run_ts", "left_semi")
+    return mart.slot_lake_rows(responses, items, newest)
 
 
 # Collection runs
