@@ -1,0 +1 @@
+"""DataFrame -> DataFrame steps: lake, mart, reports, history and recommendations."""

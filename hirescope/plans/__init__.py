@@ -1,0 +1 @@
+"""Publishing jobs, runnable reports and their reference SQL."""

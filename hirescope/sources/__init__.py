@@ -1,0 +1 @@
+"""Readers and writers: collected tables, raw JSON envelopes, the paged search API."""
