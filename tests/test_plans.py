@@ -35,3 +35,17 @@ def test_lake_and_mart_have_no_python(spark):
 def test_top_k_limits_before_the_shuffle(spark):
     df = dashboard.top_viewed(mart.day_postings(*_inputs(spark)))
     assert "WindowGroupLimit" in _plan(df)
+
+
+def test_mart_job_reads_only_chosen_slots(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from hirescope.operators import collection
+    from hirescope.plans import jobs
+
+    responses, items = _inputs(spark)
+    root = f"{scratch}/lake"
+    jobs.run_lake_job(responses, items, root)
+    chosen = F.broadcast(collection.select_daily_snapshots(responses).select("snapshot_date", "snapshot_hour"))
+    latest = jobs.read_lake(spark, root).join(chosen, ["snapshot_date", "snapshot_hour"], "left_semi")
+    assert "dynamicpruningexpression(snapshot_date" in _plan(latest)
