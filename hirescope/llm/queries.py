@@ -9,7 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirescope.llm import decontamination, language, quality, toxicity, training, warc
+from hirescope.llm import (
+    decontamination,
+    embedding_join,
+    jaccard_join,
+    language,
+    quality,
+    toxicity,
+    training,
+    warc,
+)
 from hirescope.session import scratch_path
 
 
@@ -51,3 +60,13 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that contains a benchmark item, with the item."""
     return decontamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents of which at least 85% of the four-word shingles agree."""
+    return jaccard_join.similar_groups(_table(spark, folder, "documents"), width=4, percent=85)
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of all embeddings with a cosine of at least 0.9."""
+    return embedding_join.near_duplicates(_table(spark, folder, "embeddings"))
