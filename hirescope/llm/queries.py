@@ -6,6 +6,8 @@ Each function takes the session and the folder that holds `documents`,
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ from hirescope.llm import (
     jaccard_join,
     language,
     quality,
+    repeated_text,
+    sampled_encoding,
+    token_count,
     toxicity,
     training,
     warc,
@@ -22,6 +27,11 @@ from hirescope.llm import (
 from hirescope.session import scratch_path
 
 
+def vocabulary_path() -> str:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
@@ -70,3 +80,20 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of all embeddings with a cosine of at least 0.9."""
     return embedding_join.near_duplicates(_table(spark, folder, "embeddings"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of tokens of every document."""
+    return token_count.count_tokens(_table(spark, folder, "documents"), vocabulary_path())
+
+
+def sampled_encodings(spark: SparkSession, folder: str) -> DataFrame:
+    """Two sampled encodings of every document, with the size and digest of the text they decode to."""
+    encodings = sampled_encoding.encode(_table(spark, folder, "documents"), vocabulary_path())
+    decoded = sampled_encoding.decode(encodings, vocabulary_path())
+    return decoded.withColumn("decoded_bytes", F.octet_length("text")).withColumn("decoded_sha1", F.sha1("text")).drop("text")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document loses when strings of 200 bytes that occur twice are removed."""
+    return repeated_text.repeated_bytes(_table(spark, folder, "documents"))
