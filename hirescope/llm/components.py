@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,17 @@ def spanning_links(pairs: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     return [(top, x) for x in parent if (top := root(x)) != x]
 
 
+def smallest_linked(match: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row and column the smallest id that links of `match` reach."""
+    none = np.iinfo(np.int64).max
+    while True:
+        new_rows = np.minimum(rows, np.where(match, columns, none).min(1))
+        new_columns = np.minimum(columns, np.where(match, new_rows[:, None], none).min(0))
+        if (new_rows == rows).all() and (new_columns == columns).all():
+            return rows, columns
+        rows, columns = new_rows, new_columns
+
+
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         links = spanning_links(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirescope.llm.components import components
+from hirescope.llm.components import components, smallest_linked
 from hirescope.llm.storage import stored
 
 BLOCKS = 4
@@ -116,17 +116,6 @@ def linked(x: np.ndarray, y: np.ndarray, block: int, min_cosine: float) -> Itera
         yield i, rows, columns, match & (np.argmin(apart, 0) == block)
 
 
-def _smallest_linked(match: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each row and column the smallest id that links within `match` reach."""
-    none = np.iinfo(np.int64).max
-    while True:
-        new_rows = np.minimum(rows, np.where(match, columns, none).min(1))
-        new_columns = np.minimum(columns, np.where(match, new_rows[:, None], none).min(0))
-        if (new_rows == rows).all() and (new_columns == columns).all():
-            return rows, columns
-        rows, columns = new_rows, new_columns
-
-
 def near_duplicates(vectors: DataFrame, min_cosine: float = 0.9) -> DataFrame:
     """Per row: vec_id, n_links, component_id and kept.
 
@@ -176,7 +165,7 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = 0.9) -> DataFrame:
                     r = r + first
                     if pair["tile_a"] == pair["tile_b"]:
                         match &= r[:, None] < c
-                    low_r, low_c = _smallest_linked(match, ids[r], other_ids[c])
+                    low_r, low_c = smallest_linked(match, ids[r], other_ids[c])
                     out.append(np.stack([ids[r], match @ other_n[c], low_r])[:, match.any(1)])
                     out.append(np.stack([other_ids[c], n[r] @ match, low_c])[:, match.any(0)])
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.concatenate(out, 1)], ["row", "links", "low"])

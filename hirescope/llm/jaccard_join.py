@@ -5,7 +5,7 @@ incidence matrix with itself, done only for blocks of rows that can reach the
 threshold and by blocks of columns: after each column block, pairs are
 discarded whose sizes no longer allow enough overlap.
 
-Rows meet in a block when they agree on a group of n-grams. The hash range of
+Rows that agree on a group of n-grams belong to one block of rows. The hash range of
 n-grams is cut into ranges, and the smallest hashes of a range form a key. A
 small set has more ranges than similar sets can differ in, so that they agree
 on a whole range. For larger sets the number of ranges is chosen so that
@@ -24,13 +24,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirescope.llm import text_arrays as ta
-from hirescope.llm.components import components
+from hirescope.llm.components import components, smallest_linked
 from hirescope.llm.storage import stored
 
 KEY_GRAMS = 3
-COLUMN_BLOCKS = 4
-# Rounds that compare each block with one row only, before all open pairs are compared.
-PIVOT_ROUNDS = 2
+# Size of a column block, and of a tile of rows.
+COLUMNS = 4096
+TILE_ROWS = 1024
+TILE_GRAMS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -120,50 +121,71 @@ def _sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(sets, "doc_id long, grams array<long>")
 
 
-def overlaps(row: np.ndarray, others: list[np.ndarray], needed: np.ndarray) -> np.ndarray:
-    """Which of `others` share at least needed[i] n-grams with `row`: one row of the product.
+def similar_rows(sets: list[np.ndarray], first: np.ndarray, second: np.ndarray, threshold: Threshold) -> np.ndarray:
+    """Which of the sets `first` reach the threshold with which of the sets `second`.
 
-    All sets are sorted. Column blocks are added up one after another, and a
-    set is given up once its remaining n-grams can't reach what it needs.
+    Multiplies the two incidence matrices by blocks of columns and adds up the
+    overlaps. After each block only rows stay that still have a partner they
+    can reach it with. N-grams that no other set holds need no column.
     """
-    cuts = (np.arange(1, COLUMN_BLOCKS) * ((1 << 64) // COLUMN_BLOCKS)).astype(np.uint64)
-    at = np.array([np.r_[0, np.searchsorted(o, cuts), len(o)] for o in others])
-    count, open_ = np.zeros(len(others), int), np.arange(len(others))
-    for block in range(COLUMN_BLOCKS):
-        columns = np.concatenate([others[i][at[i, block] : at[i, block + 1]] for i in open_] or [row[:0]])
-        place = np.minimum(np.searchsorted(row, columns), len(row) - 1)
-        hits = np.r_[0, np.cumsum(row[place] == columns)]
-        ends = np.cumsum(at[open_, block + 1] - at[open_, block])
-        count[open_] += np.diff(hits[np.r_[0, ends]])
-        open_ = open_[count[open_] + at[open_, -1] - at[open_, block + 1] >= needed[open_]]
+    sizes = np.array([len(s) for s in sets])
+    _, column, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = holders[column] > 1
+    column = (np.cumsum(holders > 1) - 1)[column][shared]
+    row = np.repeat(np.arange(len(sets)), sizes)[shared]
+    order = np.argsort(column, kind="stable")
+    column, row = column[order], row[order]
+    left = np.bincount(row, minlength=len(sets))
+    needed = threshold.needed(sizes[first][:, None], sizes[second])
+    count = np.zeros(needed.shape, np.float32)
+    ends = np.searchsorted(column, np.arange(0, (column[-1] if len(column) else 0) + COLUMNS + 1, COLUMNS))
+    for i, (a, b) in enumerate(zip(ends[:-1], ends[1:])):
+        open_ = count + np.minimum(left[first][:, None], left[second]) >= needed
+        rows, others = np.flatnonzero(open_.any(1)), np.flatnonzero(open_.any(0))
+        if not len(rows):
+            break
+        block = np.zeros((len(sets), min(COLUMNS, column[-1] + 1 - i * COLUMNS)), np.float32)
+        block[row[a:b], column[a:b] - i * COLUMNS] = 1
+        count[np.ix_(rows, others)] += block[first[rows]] @ block[second[others]].T
+        left -= np.bincount(row[a:b], minlength=len(sets))
     return count >= needed
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
-    """The pairs (a, b) whose sets reach the threshold."""
+def _links(units: DataFrame, threshold: Threshold) -> DataFrame:
+    """Links (a, b) that connect the similar rows of every unit.
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    `units` is sorted by unit; both sides of a unit are tiles of a bounded size.
+    """
+
+    def compare(ids: list[int], sides: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
+        ids, sides = np.array(ids), np.array(sides)
+        first = np.flatnonzero(sides == sides.min())
+        second = np.flatnonzero(sides == sides.max())
+        match = similar_rows(sets, first, second, threshold)
+        low, other_low = smallest_linked(match, ids[first], ids[second])
+        a, b = np.r_[low, other_low], np.r_[ids[first], ids[second]]
+        return pa.RecordBatch.from_arrays([pa.array(a[a != b]), pa.array(b[a != b])], ["a", "b"])
+
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unit, held = None, ([], [], [])
         for batch in batches:
-            a = batch.column("a").to_numpy()
-            rows, others = ([np.asarray(x).view(np.uint64) for x in _values(batch.column(c))] for c in ("grams_a", "grams_b"))
-            change = np.flatnonzero(np.r_[True, a[1:] != a[:-1], True]) if len(a) else np.zeros(1, int)
-            keep = [np.zeros(0, bool)]
-            for i, j in zip(change[:-1], change[1:]):
-                needed = threshold.needed(len(rows[i]), np.array([len(o) for o in others[i:j]]))
-                keep.append(overlaps(rows[i], others[i:j], needed))
-            yield batch.select(["a", "b"]).filter(pa.array(np.concatenate(keep)))
+            units_, rows, sides = (batch.column(c).to_pylist() for c in ("unit", "row", "side"))
+            for key, *values in zip(units_, rows, sides, _values(batch.column("grams"))):
+                if key != unit:
+                    if unit is not None:
+                        yield compare(*held)
+                    unit, held = key, ([], [], [])
+                for part, value in zip(held, values):
+                    part.append(value)
+        if unit is not None:
+            yield compare(*held)
 
-    side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("grams").alias(f"grams_{name}"))
-    return pairs.join(side("b"), "b").join(side("a"), "a").mapInArrow(compare, "a long, b long")
+    return units.mapInArrow(links, "a long, b long")
 
 
 def _values(column: pa.Array) -> list[np.ndarray]:
-    flat, offsets = column.values.to_numpy(), column.offsets.to_numpy()
-    return [flat[i:j] for i, j in zip(offsets[:-1], offsets[1:])]
-
-
-def _possible(threshold: Threshold, n_a: str = "n_a", n_b: str = "n_b"):
-    return F.least(n_a, n_b) * 100 >= F.greatest(n_a, n_b) * threshold.percent
+    flat, offsets = column.values.to_numpy().view(np.uint64), column.offsets.to_numpy()
+    return [flat[i:j].copy() for i, j in zip(offsets[:-1], offsets[1:])]
 
 
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -182,38 +204,29 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     sketches = stored(_sketches(texts, width, threshold), "sketches")
     usable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     # Equal sets are one row of the matrix, however many copies there are.
-    distinct = usable.groupBy("set_id").agg(
-        F.min("doc_id").alias("row"), F.first("n_shingles").alias("n"), F.first("keys").alias("keys")
+    rows = usable.groupBy("set_id").agg(F.min("doc_id").alias("row"), F.first("n_shingles").alias("n"), F.first("keys").alias("keys"))
+    rows = stored(rows, "rows")
+    members = rows.select("row", F.explode("keys").alias("key"))
+    lowest = members.groupBy("key").agg(F.min("row").alias("a"), F.max("row").alias("b")).where("a < b").select("key", "a")
+    blocks = components(members.join(lowest, "key").select("a", F.col("row").alias("b")).distinct())
+    blocks = stored(blocks.select(F.col("node").alias("row"), F.col("component").alias("block")).join(rows.select("row", "n"), "row"), "blocks")
+
+    # A large block is cut into tiles, and every two of its tiles make a unit of work.
+    tiles = blocks.groupBy("block").agg(
+        F.ceil(F.greatest(F.count("*") / TILE_ROWS, F.sum("n") / TILE_GRAMS)).cast("int").alias("tiles")
     )
-    members = distinct.select("row", "n", F.explode("keys").alias("key"))
-    common = members.groupBy("key").agg(F.count("*").alias("rows")).where("rows > 1").select("key")
-    members = stored(members.join(common, "key"), "members")
-    wanted = members.select(F.col("row").alias("doc_id")).distinct()
-    sets = stored(_sets(texts.join(wanted, "doc_id", "left_semi"), width).dropDuplicates(["doc_id"]), "sets")
-
-    copies = usable.join(distinct.select("set_id", "row"), "set_id").select(F.col("row").alias("a"), F.col("doc_id").alias("b"))
-    links = sets.sparkSession.createDataFrame([], "a long, b long")
-    members = members.withColumn("group", F.col("row"))
-    for turn in range(PIVOT_ROUNDS + 1):
-        if turn < PIVOT_ROUNDS:
-            # One row of each block, another in each turn, against the rows of other groups.
-            order = F.xxhash64("row", F.lit(turn)) if turn else F.col("row")
-            pivot = members.groupBy("key").agg(
-                F.min(F.struct(order.alias("o"), "row", "n", "group")).alias("p"), F.min("group").alias("g"), F.max("group").alias("h")
-            ).where("g != h").select("key", F.col("p.row").alias("a"), F.col("p.n").alias("n_a"), F.col("p.group").alias("group_a"))
-        else:
-            pivot = members.select("key", F.col("row").alias("a"), F.col("n").alias("n_a"), F.col("group").alias("group_a"))
-        pairs = members.join(pivot, "key").where(F.col("group") != F.col("group_a")).where(_possible(threshold, "n", "n_a"))
-        if turn == PIVOT_ROUNDS:
-            pairs = pairs.where("a < row")
-        found = _linked(pairs.select("a", F.col("row").alias("b")).distinct(), sets, threshold)
-        links = stored(links.unionByName(found), "similar")
-        if turn < PIVOT_ROUNDS:
-            groups = components(links).select(F.col("node").alias("row"), F.col("component").alias("joined"))
-            members = stored(
-                members.drop("group").join(groups, "row", "left").withColumn("group", F.coalesce("joined", "row")).drop("joined"),
-                "members",
-            )
+    side = F.pmod(F.xxhash64("row"), F.col("tiles")).cast("int")
+    units = blocks.join(tiles, "block").withColumn("side", side).select(
+        "row", "block", "side", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other")
+    )
+    units = units.select(
+        F.struct("block", F.least("side", "other").alias("i"), F.greatest("side", "other").alias("j")).alias("unit"), "row", "side"
+    )
+    sets = _sets(texts.join(blocks.select(F.col("row").alias("doc_id")), "doc_id", "left_semi"), width)
+    units = units.join(sets.dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "row"), "row")
+    links = _links(units.repartition("unit").sortWithinPartitions("unit"), threshold)
+
+    copies = usable.join(rows.select("set_id", "row"), "set_id").select(F.col("row").alias("a"), F.col("doc_id").alias("b"))
     groups = components(links.unionByName(copies)).withColumnRenamed("node", "doc_id")
     return sketches.select("doc_id", "n_shingles").join(groups, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
