@@ -28,17 +28,17 @@ ANCHOR_BYTES = 32
 # Pieces are sorted together in blocks of about this many bytes.
 BLOCK_BYTES = 1 << 20
 # Anchors with more pieces than this are compared window by window instead.
-MAX_PIECES = 2000
+MAX_PIECES = 500_000
 # Between pieces; no UTF-8 text holds this byte.
 _GAP = 0xFF
 
 
-def pieces(run: ta.Run, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Windows of a run by anchor: for each piece its text, first and last window start, and anchor hash."""
+def pieces(run: ta.Run, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Windows of a run by anchor: for each piece its text, first and last window start, anchor place and hash."""
     width = size - ANCHOR_BYTES + 1
     n = len(run.data) - ANCHOR_BYTES + 1
     if n < width:
-        return (np.zeros(0, int),) * 3 + (np.zeros(0, np.uint64),)
+        return (np.zeros(0, int),) * 4 + (np.zeros(0, np.uint64),)
     at = np.arange(n)
     hashes = ta.string_hashes(ta.prefix_sums(run.data), at, at + ANCHOR_BYTES)
     # The place in the low bits settles ties in favour of the first.
@@ -57,11 +57,11 @@ def pieces(run: ta.Run, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     last = np.r_[change[1:], len(code)] - 1
     own = code[change] >= 0
     first = change[own]
-    return text[first], first, last[own], hashes[code[first]]
+    return text[first], first, last[own], code[first], hashes[code[first]]
 
 
 def _suffix_order(data: np.ndarray, length: int) -> np.ndarray:
-    """Positions in the order of the `length` bytes that follow, by doubling."""
+    """Positions in the order of the `length` bytes that follow, by multiplying the length compared."""
     padded = np.r_[data, np.zeros(8, np.uint8)].astype(np.uint64)
     key = np.zeros(len(data), np.uint64)
     for i in range(8):
@@ -69,14 +69,18 @@ def _suffix_order(data: np.ndarray, length: int) -> np.ndarray:
     known = 8
     while True:
         order = np.argsort(key)
-        ranks = np.cumsum(np.r_[0, key[order[1:]] != key[order[:-1]]])
-        if known >= length or ranks[-1] == len(data) - 1:
+        ranks = np.cumsum(np.r_[1, key[order[1:]] != key[order[:-1]]])
+        if known >= length or ranks[-1] == len(data):
             return order
         rank = np.empty(len(data), np.uint64)
-        rank[order] = ranks.astype(np.uint64) + np.uint64(1)
-        key = rank << np.uint64(32)
-        key[:-known] |= rank[known:]
-        known *= 2
+        rank[order] = ranks
+        # As many ranks of consecutive stretches as fit in one key.
+        bits = int(ranks[-1]).bit_length()
+        key = np.zeros(len(data), np.uint64)
+        for i in range(parts := 64 // bits):
+            key <<= np.uint64(bits)
+            key[: max(0, len(data) - i * known)] |= rank[i * known :]
+        known *= parts
 
 
 def repeated_windows(data: np.ndarray, size: int) -> np.ndarray:
@@ -88,22 +92,26 @@ def repeated_windows(data: np.ndarray, size: int) -> np.ndarray:
     order = _suffix_order(data, size)
     transform = data[order - 1]
     # Rank of each suffix's own continuation: the transform sorted by byte, in order.
-    follow = np.empty(n, np.int32)
-    follow[:] = np.argsort(transform, kind="stable")
-    first = data[order]
-    # Suffix k and k - 1 differ within `length` bytes where boundary[k] is set.
-    boundary = np.r_[True, first[1:] != first[:-1]]
-    open_ = np.flatnonzero(~boundary)
-    low, high = follow[open_ - 1], follow[open_]
+    follow = np.argsort(transform, kind="stable").astype(np.int32)
+    back = np.empty(n, np.int32)
+    back[follow] = np.arange(n, dtype=np.int32)
+    # Suffix k and k - 1 differ within the first bytes where boundary[k] is set.
+    boundary = np.r_[True, data[order[1:]] != data[order[:-1]]]
+    new = np.flatnonzero(boundary)
+    # Where the continuations of k - 1 and k are neighbours, one boundary parts
+    # them; else any boundary does that lies in the interval between them.
+    near = np.r_[False, follow[1:] - follow[:-1] == 1]
+    wide = np.flatnonzero(~boundary & ~near)
     for _ in range(1, size):
-        if not len(open_):
+        if not len(new):
             break
-        passed = np.cumsum(boundary, dtype=np.int32)
-        parted = passed[low] != passed[high]
-        if not parted.any():
-            continue
-        boundary[open_[parted]] = True
-        open_, low, high = open_[~parted], low[~parted], high[~parted]
+        extended = back[new]
+        extended = extended[near[extended] & ~boundary[extended]]
+        parted = np.searchsorted(new, follow[wide - 1], "right") < np.searchsorted(new, follow[wide], "right")
+        new = np.sort(np.r_[extended, wide[parted]])
+        wide = wide[~parted]
+        boundary[new] = True
+    open_ = np.flatnonzero(~boundary)
     out = np.zeros(n, bool)
     out[order[open_]] = out[order[open_ - 1]] = True
     gaps = np.r_[0, np.cumsum(data == _GAP)]
@@ -118,12 +126,52 @@ def _stretches(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return change[0::2], change[1::2]
 
 
+def marked_windows(found: list[tuple[int, int, bytes]], size: int) -> list[np.ndarray]:
+    """For each distinct piece (anchor, anchor's place in it, bytes), which of its windows another piece holds.
+
+    Pieces that are too many for one suffix array are divided: equal windows
+    lie at the same distance from their anchor, so windows are split by that
+    distance, and pieces by the bytes that all windows of a part have in common.
+    """
+    marks = [np.zeros(len(piece) - size + 1, bool) for _, _, piece in found]
+
+    def windows(i: int, low: int, high: int) -> tuple[int, int]:
+        lead = found[i][1]
+        return max(0, low + lead), min(len(marks[i]), high + lead)
+
+    todo = [(list(range(len(found))), ANCHOR_BYTES - size, 1)]
+    while todo:
+        own, low, high = todo.pop()
+        if high - low == 1:
+            for i in own:
+                marks[i][low + found[i][1]] = True
+            continue
+        spans = [windows(i, low, high) for i in own]
+        if sum(b - a + size for a, b in spans) <= 2 * BLOCK_BYTES:
+            data = b"\xff".join(found[i][2][a : b + size - 1] for i, (a, b) in zip(own, spans)) + b"\xff"
+            repeated, at = repeated_windows(np.frombuffer(data, np.uint8), size), 0
+            for i, (a, b) in zip(own, spans):
+                marks[i][a:b] |= repeated[at : at + b - a]
+                at += b - a + size
+            continue
+        middle = (low + high) // 2
+        for part in ((low, middle), (middle, high)):
+            alike: dict[tuple[int, bytes], list[int]] = {}
+            for i in own:
+                anchor, lead, piece = found[i]
+                a, b = windows(i, *part)
+                if a < b:
+                    alike.setdefault((anchor, piece[part[1] - 1 + lead : part[0] + lead + size]), []).append(i)
+            todo += [(group, *part) for group in alike.values() if len(group) > 1]
+    return marks
+
+
 def _anchors(texts: DataFrame, size: int) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, counts = [np.zeros(0, np.uint64)], [np.zeros(0, int)]
             for run in ta.runs(batch.column("text")):
-                text, _, _, anchors = pieces(run, size)
+                text, _, _, _, anchors = pieces(run, size)
                 found.append(anchors)
                 counts.append(np.bincount(text, minlength=len(run.starts)))
             offsets = np.r_[0, np.cumsum(np.concatenate(counts))].astype(np.int32)
@@ -137,14 +185,14 @@ def _anchors(texts: DataFrame, size: int) -> DataFrame:
 
 
 def _cut(texts: DataFrame, size: int) -> DataFrame:
-    """Pieces of text around the wanted anchors: anchor, whether it is frequent, text key, start and bytes."""
+    """Pieces of text around the wanted anchors: anchor, whether it is frequent, text key, start, the anchor's place in the piece, and bytes."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["anchor", "often", "key", "start", "piece"]
+        names = ["anchor", "often", "key", "start", "lead", "piece"]
         for batch in batches:
             wanted, often = (batch.column(c).to_pylist() for c in ("anchors", "often"))
-            for run in ta.runs(batch.column("text"), 4 * ta.RUN_BYTES):
-                text, first, last, anchors = pieces(run, size)
+            for run in ta.runs(batch.column("text")):
+                text, first, last, places, anchors = pieces(run, size)
                 bounds, data = np.searchsorted(text, np.arange(len(run.starts) + 1)), run.data.tobytes()
                 rows = []
                 for i in range(len(run.starts)):
@@ -153,13 +201,14 @@ def _cut(texts: DataFrame, size: int) -> DataFrame:
                     chosen = np.flatnonzero(np.isin(hashes, wanted[run.first + i])) + bounds[i]
                     frequent = set(often[run.first + i])
                     start, key = int(run.starts[i]), batch.column("key")[run.first + i].as_py()
-                    for a, b, anchor in zip(first[chosen].tolist(), last[chosen].tolist(), anchors[chosen].view(np.int64).tolist()):
-                        rows.append((anchor, anchor in frequent, key, a - start, data[a : b + size]))
-                columns = list(zip(*rows)) or [()] * 5
-                kinds = [pa.int64(), pa.bool_(), pa.binary(), pa.int64(), pa.binary()]
+                    found = (x[chosen].tolist() for x in (first, last, places, anchors.view(np.int64)))
+                    for a, b, place, anchor in zip(*found):
+                        rows.append((anchor, anchor in frequent, key, a - start, place - a, data[a : b + size]))
+                columns = list(zip(*rows)) or [()] * 6
+                kinds = [pa.int64(), pa.bool_(), pa.binary(), pa.int64(), pa.int64(), pa.binary()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
-    return texts.mapInArrow(cut, "anchor long, often boolean, key binary, start long, piece binary")
+    return texts.mapInArrow(cut, "anchor long, often boolean, key binary, start long, lead long, piece binary")
 
 
 _SPANS = "key binary, first long, last long"
@@ -173,32 +222,32 @@ def _spans(rows: list[tuple[bytes, int, int]]) -> pa.RecordBatch:
 def _compared(found: DataFrame, size: int) -> DataFrame:
     """Repeated spans (key, first, last byte excluded) among pieces with the same anchor."""
 
-    def block(held: dict[tuple[int, bytes], list[tuple[bytes, int]]]) -> pa.RecordBatch:
-        data = np.frombuffer(b"\xff".join(piece for _, piece in held) + b"\xff", np.uint8)
-        marks = repeated_windows(data, size)
-        rows, at = [], 0
-        for (_, piece), places in held.items():
-            windows = np.ones(len(piece) - size + 1, bool) if len(places) > 1 else marks[at : at + len(piece) - size + 1]
+    def block(held: dict[tuple[int, int, bytes], list[tuple[bytes, int]]]) -> pa.RecordBatch:
+        marks = marked_windows([(anchor, lead, piece) for anchor, lead, piece in held], size)
+        rows = []
+        for windows, places in zip(marks, held.values()):
+            if len(places) > 1:
+                windows[:] = True
             for a, b in zip(*_stretches(windows)):
                 rows += [(key, start + int(a), start + int(b) + size - 1) for key, start in places]
-            at += len(piece) + 1
         return _spans(rows)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, total, last = {}, 0, None
+        columns = ("anchor", "lead", "piece", "key", "start")
         for batch in batches:
-            for anchor, key, start, piece in zip(*(batch.column(c).to_pylist() for c in ("anchor", "key", "start", "piece"))):
+            for anchor, lead, piece, key, start in zip(*(batch.column(c).to_pylist() for c in columns)):
                 if anchor != last and total >= BLOCK_BYTES:
                     yield block(held)
                     held, total = {}, 0
                 last = anchor
-                places = held.setdefault((anchor, piece), [])
+                places = held.setdefault((anchor, lead, piece), [])
                 total += 0 if places else len(piece) + 1
                 places.append((key, start))
         if held:
             yield block(held)
 
-    rows = found.where("NOT often").select("anchor", "key", "start", "piece")
+    rows = found.where("NOT often").select("anchor", "lead", "piece", "key", "start")
     return rows.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, _SPANS)
 
 
