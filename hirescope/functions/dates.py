@@ -16,7 +16,7 @@ BUSINESS_TZ = "Asia/Seoul"
 
 # An ISO-8601 instant as the search API writes it: seconds precision, then one
 # of the offsets +0900, +09:00 or Z.
-ISO_INSTANT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2})(\+0900|\+09:00|Z)$"
+ISO_INSTANT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2})(\+0900|\+09:00|Z)\z"
 
 # Largest epoch second whose year still has four digits (9999-12-31 23:59:59 UTC).
 _MAX_EPOCH = 253402300799

@@ -37,7 +37,7 @@ def parse_int(col: Column | str) -> Column:
 def is_digits(col: Column | str) -> Column:
     """True when the text is one or more ASCII digits and nothing else."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(c.rlike(r"^[0-9]+$"), F.lit(False))
+    return F.coalesce(c.rlike(r"^[0-9]+\z"), F.lit(False))
 
 
 def split_list(col: Column | str) -> Column:

@@ -29,10 +29,10 @@ def _keyword_ids(postings: DataFrame) -> DataFrame:
     )
 
 
-def keyword_daily_trend(postings: DataFrame, daily_slots: DataFrame) -> DataFrame:
-    """Each keyword's postings per day and the change from the previous day."""
+def keyword_daily_trend(postings: DataFrame) -> DataFrame:
+    """Each keyword's postings per day and the change from the previous day that has postings."""
     counts = count_postings(_keyword_ids(postings), [DAY, "keyword"])
-    days = F.broadcast(day_sequence(daily_slots))
+    days = F.broadcast(day_sequence(postings.select(DAY).distinct()))
     previous = counts.select(
         F.col(DAY).alias("prev_date"), "keyword", F.col("postings").alias("prev_postings")
     )
@@ -114,12 +114,12 @@ def daily_posting_flow(postings: DataFrame, daily_slots: DataFrame) -> DataFrame
     )
 
 
-def daily_view_growth(postings: DataFrame, daily_slots: DataFrame) -> DataFrame:
+def daily_view_growth(postings: DataFrame) -> DataFrame:
     """Views and applications each posting gained since the previous mart day."""
     per = _with_id(postings).groupBy(DAY, "id").agg(
         F.max("read_cnt").alias("read_cnt"), F.max("apply_cnt").alias("apply_cnt")
     )
-    days = F.broadcast(day_sequence(daily_slots).where(F.col("prev_date").isNotNull()))
+    days = F.broadcast(day_sequence(postings.select(DAY).distinct()).where(F.col("prev_date").isNotNull()))
     previous = per.select(
         F.col(DAY).alias("prev_date"),
         "id",

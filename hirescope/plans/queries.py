@@ -51,7 +51,7 @@ def _latest_slot_lake(spark: SparkSession, root: str) -> DataFrame:
     """Lake rows of the slot the mart uses for its newest day."""
     responses, items = _inputs(spark, root)
     daily = collection.select_daily_snapshots(responses)
-    newest = daily.agg(F.max_by("run_ts", "snapshot_date").alias("run_ts"))
+    newest = daily.join(F.broadcast(mart.newest_mart_day(responses, items)), "snapshot_date", "left_semi")
     return mart.slot_lake_rows(responses, items, newest)
 
 
@@ -239,7 +239,7 @@ def approx_read_cnt_quantiles_by_job(spark: SparkSession, root: str) -> DataFram
 
 
 def keyword_daily_trend(spark: SparkSession, root: str) -> DataFrame:
-    return trends.keyword_daily_trend(_postings(spark, root), _daily(spark, root))
+    return trends.keyword_daily_trend(_postings(spark, root))
 
 
 def rising_keywords(spark: SparkSession, root: str) -> DataFrame:
@@ -251,7 +251,7 @@ def daily_posting_flow(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_view_growth(spark: SparkSession, root: str) -> DataFrame:
-    return trends.daily_view_growth(_postings(spark, root), _daily(spark, root))
+    return trends.daily_view_growth(_postings(spark, root))
 
 
 def approx_distinct_postings_by_region(spark: SparkSession, root: str) -> DataFrame:
