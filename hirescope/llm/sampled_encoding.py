@@ -135,7 +135,9 @@ def encode(docs: DataFrame, vocabulary: str, samples: int = 2, seed: int = 0) ->
     Columns: doc_id, sample (from 1), ids (token ids), log_prob (of this
     segmentation among all of the text) and log_inclusion (the log-probability
     that a sample of this size holds it, given the noise of the others; 0 if
-    all segmentations are in the sample). A text with fewer segmentations gives
+    all segmentations are in the sample). Departures from a drawn segmentation
+    that have less than a millionth of the probability at that place are not
+    sampled after it. A text with fewer segmentations gives
     fewer rows; null and empty texts give one row without tokens. The sample
     depends on the seed, doc_id and text only, so repeated rows give repeated
     results. An empty table gives an empty result. `vocabulary` is the path of
