@@ -25,6 +25,9 @@ from pyspark.sql.types import StringType, StructType
 from hirescope.llm import text_arrays as ta
 from hirescope.llm import unigram
 
+# Departures this much less likely (as a logarithm) than the first ones can't be sampled before them.
+_FAR = 60.0
+
 
 def _uniform(key: np.ndarray, *place: int | np.ndarray) -> np.ndarray:
     """Numbers between 0 and 1 (both excluded) that depend on a key and a place."""
@@ -37,90 +40,87 @@ def _uniform(key: np.ndarray, *place: int | np.ndarray) -> np.ndarray:
 class Choices:
     """Pieces chosen for pre-tokens, each from its end backwards; pre-token i has bounds[i]..bounds[i + 1]."""
 
-    node: np.ndarray
-    length: np.ndarray
-    log: np.ndarray
+    piece: np.ndarray
     bounds: np.ndarray
 
 
-def _share(odds: np.ndarray, node: np.ndarray, length: np.ndarray) -> np.ndarray:
-    """Probability that a node's last piece has this length."""
-    return np.maximum(odds[node, length].astype(float) - np.where(length > 0, odds[node, length - 1], 0), 1e-30)
-
-
-def _draw(trie: unigram.Trie, odds: np.ndarray, terminals: np.ndarray, keys: np.ndarray, sample: int) -> Choices:
+def _draw(trie: unigram.Trie, last: unigram.LastPieces, terminals: np.ndarray, keys: np.ndarray, sample: int) -> Choices:
     """Draw a segmentation of every pre-token by its probability."""
-    owner, nodes, lengths, active, node, step = [], [], [], np.arange(len(terminals)), terminals, 0
+    steps, active, node = [], np.arange(len(terminals)), terminals
+    counts = np.zeros(len(terminals), np.int64)
     while len(active):
-        level = np.minimum(_uniform(keys[active], sample * 64 + step), 1 - 2.0**-24).astype(np.float32)
-        chosen = np.count_nonzero(odds[node] <= level[:, None], axis=1)
-        owner.append(active)
-        nodes.append(node)
-        lengths.append(chosen)
-        node = trie.before[node, chosen]
-        active, node, step = active[node > 0], node[node > 0], step + 1
-    if not owner:
-        return Choices(np.zeros(0, int), np.zeros(0, int), np.zeros(0), np.zeros(1, int))
-    order = np.argsort(np.concatenate(owner), kind="stable")
-    counts = np.bincount(np.concatenate(owner), minlength=len(terminals))
-    node, length = np.concatenate(nodes)[order], np.concatenate(lengths)[order]
-    return Choices(node, length, np.log(_share(odds, node, length)), np.r_[0, np.cumsum(counts)])
+        chosen = unigram.pick(trie, last, node, _uniform(keys[active], sample * 64 + len(steps)))
+        steps.append((active, chosen))
+        counts[active] += 1
+        node = trie.before[chosen]
+        more = np.flatnonzero(node)
+        active, node = active[more], node[more]
+    bounds = np.r_[0, np.cumsum(counts)]
+    pieces = np.zeros(bounds[-1], np.int64)
+    for step, (owner, chosen) in enumerate(steps):
+        pieces[bounds[owner] + step] = chosen
+    return Choices(pieces, bounds)
 
 
 class _Text:
     """The search for one text's samples."""
 
-    def __init__(self, trie: unigram.Trie, odds: np.ndarray, draws: list[Choices], first: int, last: int, key: np.ndarray):
-        self.trie, self.odds, self.draws, self.first, self.last, self.key = trie, odds, draws, first, last, key
+    def __init__(self, trie: unigram.Trie, pieces: unigram.LastPieces, draws: list[Choices], first: int, last: int, key: np.ndarray):
+        self.trie, self.pieces, self.draws, self.first, self.last, self.key = trie, pieces, draws, first, last, key
+
+    def _drawn(self, turn: int, first: int) -> tuple[np.ndarray, np.ndarray]:
+        """Pieces drawn for the pre-tokens from `first` on, and where each pre-token's pieces begin and end."""
+        bounds = self.draws[turn].bounds[first : self.last + 1]
+        return self.draws[turn].piece[bounds[0] : bounds[-1]], bounds - bounds[0]
 
     def _complete(self, turn: int, parent: tuple, at: int, out: frozenset) -> tuple:
-        """A random member of the set that follows `parent` up to choice `at` and avoids the lengths `out` there."""
-        node, length, log, word = parent
-        nodes, lengths, here = [], [], int(node[at])
-        own, step = int(word[at]), 0
+        """A random member of the set that follows `parent` up to choice `at` and avoids the pieces `out` there."""
+        piece, bounds = parent
+        own, chosen = int(np.searchsorted(bounds, at, "right")) - 1, []
+        here = int(self.trie.node[piece[at]])
         while here:
-            share = np.diff(self.odds[here], prepend=0).astype(float)
-            if not step:
-                share[list(out)] = 0
+            a, b = self.trie.first[here : here + 2]
+            share = np.exp(self.pieces.log[a:b])
+            if not chosen:
+                share[np.array(list(out)) - a] = 0
             total = np.cumsum(share)
-            pick = int(np.searchsorted(total, total[-1] * _uniform(self.key, turn, at, step).item(), "right"))
-            nodes.append(here)
-            lengths.append(pick)
-            here, step = int(self.trie.before[here, pick]), step + 1
-        fresh = self.draws[turn]
-        a, b = fresh.bounds[own + 1], fresh.bounds[self.last]
-        words = np.repeat(np.arange(own + 1, self.last), np.diff(fresh.bounds[own + 1 : self.last + 1]))
-        nodes, lengths = np.array(nodes), np.array(lengths)
-        parts = (
-            (node[:at], nodes, fresh.node[a:b]),
-            (length[:at], lengths, fresh.length[a:b]),
-            (log[:at], np.log(_share(self.odds, nodes, lengths)), fresh.log[a:b]),
-            (word[:at], np.full(len(nodes), own), words),
-        )
-        return tuple(np.concatenate(p) for p in parts)
+            pick = int(np.searchsorted(total, total[-1] * _uniform(self.key, turn, at, len(chosen)).item(), "right"))
+            chosen.append(a + pick)
+            here = int(self.trie.before[a + pick])
+        fresh, later = self._drawn(turn, self.first + own + 1)
+        return np.concatenate([piece[:at], chosen, fresh]), np.concatenate([bounds[: own + 1], later + at + len(chosen)])
+
+    def _departures(self, logs: np.ndarray, fixed: int, ruled_out: float, wanted: int) -> tuple[np.ndarray, np.ndarray]:
+        """Choices from `fixed` on where other segmentations leave a sample, and the log-probability of those that do.
+
+        So little probability follows the sample for long that the best
+        `wanted` lie early; later choices matter only if there are fewer.
+        """
+        reached = np.cumsum(logs)
+        for end in (int(np.searchsorted(-reached, _FAR - reached[fixed], "right")), len(logs)):
+            rest = -np.expm1(logs[fixed:end])
+            rest[0] -= ruled_out
+            open_ = np.flatnonzero(rest > 1e-6)
+            if len(open_) >= wanted:
+                break
+        return open_ + fixed, (reached - logs)[fixed:end][open_] + np.log(rest[open_])
 
     def samples(self, k: int) -> tuple[list[tuple], float]:
         """Up to k distinct (choices, log-probability), best first, and the next perturbed score."""
-        free = self.draws[0]
-        a, b = free.bounds[self.first], free.bounds[self.last]
-        words = np.repeat(np.arange(self.first, self.last), np.diff(free.bounds[self.first : self.last + 1]))
         found, queue = [], []
-        top, sample, fixed, out = -math.log(-math.log(_uniform(self.key, 1 << 20).item())), (free.node[a:b], free.length[a:b], free.log[a:b], words), 0, frozenset()
+        top, sample, fixed, out = -math.log(-math.log(_uniform(self.key, 1 << 20).item())), self._drawn(0, self.first), 0, frozenset()
         while True:
-            node, length, logs, _ = sample
+            piece = sample[0]
+            logs = self.pieces.log[piece]
             found.append((sample, float(logs.sum())))
-            # What is left of the set: it departs from the sample at some later choice.
-            rest = -np.expm1(logs[fixed:])
-            if out:
-                rest[0] -= _share(self.odds, np.full(len(out), node[fixed]), np.array(list(out))).sum()
-            open_ = np.flatnonzero(rest > 1e-6)
-            mass = (np.cumsum(logs) - logs)[fixed:][open_] + np.log(rest[open_])
-            noise = -np.log(_uniform(self.key, len(found), open_ + fixed))
+            wanted = k + 1 - len(found)
+            places, mass = self._departures(logs, fixed, float(np.exp(self.pieces.log[list(out)]).sum()) if out else 0.0, wanted)
+            noise = -np.log(_uniform(self.key, len(found), places))
             with np.errstate(over="ignore"):
                 bounded = -np.log(math.exp(-top) + np.exp(np.minimum(-mass, 700)) * noise)
-            for i in np.argsort(-bounded)[: k + 1 - len(found)]:
-                at = int(open_[i]) + fixed
-                ruled = (out if at == fixed else frozenset()) | {int(length[at])}
+            for i in np.argsort(-bounded)[:wanted]:
+                at = int(places[i])
+                ruled = (out if at == fixed else frozenset()) | {int(piece[at])}
                 heapq.heappush(queue, (-float(bounded[i]), len(found), at, ruled, sample))
             if len(found) == k or not queue:
                 return found, -queue[0][0] if queue else -math.inf
@@ -129,6 +129,11 @@ class _Text:
             sample = self._complete(len(found), parent, fixed, out)
 
 
+def _token_ids(trie: unigram.Trie, piece: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Token ids of chosen pieces: pre-tokens in order, each from its first piece on."""
+    return trie.piece[piece[np.repeat(bounds[:-1] + bounds[1:] - 1, np.diff(bounds)) - np.arange(len(piece))]]
+
+
 def encode(docs: DataFrame, vocabulary: str, samples: int = 2, seed: int = 0) -> DataFrame:
     """Up to `samples` distinct encodings of every text, likeliest draw first.
 
@@ -151,25 +156,22 @@ def encode(docs: DataFrame, vocabulary: str, samples: int = 2, seed: int = 0) ->
             for run in ta.runs(batch.column("text")):
                 found = unigram.pre_tokens(run)
                 trie = unigram.build(found.words, pieces)
-                odds = unigram.last_piece_odds(trie)
+                last = unigram.last_pieces(trie)
                 own = keys[run.first : run.first + len(run.starts)]
                 counts = np.diff(found.bounds)
                 place = np.arange(len(found.rows)) - np.repeat(found.bounds[:-1], counts)
                 word_keys = ta.mix(np.repeat(own, counts) + place.astype(np.uint64))
-                draws = [_draw(trie, odds, trie.terminal[found.rows], word_keys, s) for s in range(samples)]
+                draws = [_draw(trie, last, trie.terminal[found.rows], word_keys, s) for s in range(samples)]
                 row, number, ids, log_prob, inclusion = [], [], [], [], []
                 for i, (a, b) in enumerate(zip(found.bounds[:-1], found.bounds[1:])):
                     if a == b:
-                        chosen, bound = [((np.zeros(0, int),) * 4, 0.0)], -math.inf
+                        chosen, bound = [((np.zeros(0, int), np.zeros(1, int)), 0.0)], -math.inf
                     else:
-                        chosen, bound = _Text(trie, odds, draws, a, b, own[i : i + 1]).samples(samples)
-                    for n, ((node, length, _, word), log) in enumerate(chosen, 1):
-                        # Pre-tokens in order, each from its first piece on.
-                        order = np.argsort(word[::-1], kind="stable")
-                        node, length = node[::-1], length[::-1]
+                        chosen, bound = _Text(trie, last, draws, a, b, own[i : i + 1]).samples(samples)
+                    for n, (sample, log) in enumerate(chosen, 1):
                         row.append(run.first + i)
                         number.append(n)
-                        ids.append(trie.piece[node[order], length[order]])
+                        ids.append(_token_ids(trie, *sample))
                         log_prob.append(log)
                         gap = log - bound
                         inclusion.append(gap if gap < -30 else math.log(-math.expm1(-math.exp(min(gap, 700)))))

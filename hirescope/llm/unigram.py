@@ -127,12 +127,15 @@ def pre_tokens(run: ta.Run) -> PreTokens:
 class Trie:
     """Nodes in order of depth; node 0 is the root.
 
-    For node n and piece length m + 1: before[n, m] is the node where the piece
-    begins, piece[n, m] its id and score[n, m] its log-probability (-inf: none).
+    The pieces that end at node n are first[n]..first[n + 1], shorter ones
+    first. Each has the node where it begins, the node where it ends, its id
+    and its log-probability.
     """
 
     levels: list[tuple[int, int]]
+    first: np.ndarray
     before: np.ndarray
+    node: np.ndarray
     piece: np.ndarray
     score: np.ndarray
     terminal: np.ndarray
@@ -143,55 +146,92 @@ def build(words: list[bytes], vocabulary: Vocabulary) -> Trie:
     lengths = np.array([len(w) for w in words], int)
     deep = int(lengths.max(initial=0))
     text = np.frombuffer(np.array(words, f"S{max(deep, 1)}").tobytes(), np.uint8).reshape(len(words), -1).T
-    hashes = _rolled(text)
-    inside = np.arange(1, deep + 1)[:, None] <= lengths
-    equal = (text[:deep, 1:] == text[:deep, :-1]) & inside[:, 1:] & inside[:, :-1]
-    same = np.c_[np.zeros((deep, 1), bool), np.logical_and.accumulate(equal, 0)]
-    size = 1 + int((inside & ~same).sum())
-    widest = min(vocabulary.longest, max(deep, 1))
-    before, piece = np.zeros((size, widest), np.int32), np.zeros((size, widest), np.int32)
-    score = np.full((size, widest), -np.inf, np.float32)
-    nodes, levels, used = np.zeros((deep + 1, len(words)), np.int32), [], 1
-    for d in range(1, deep + 1):
-        rows = np.flatnonzero(inside[d - 1] & ~same[d - 1])
-        own = np.arange(used, used + len(rows))
-        nodes[d, rows] = own
-        nodes[d] = np.maximum.accumulate(nodes[d])
-        power = np.ones(1, np.uint64)
-        for m in range(min(d, widest)):
-            power = power * _STEP
-            before[own, m] = nodes[d - m - 1, rows]
-            at = vocabulary.find(hashes[d, rows] - hashes[d - m - 1, rows] * power)
-            hit = at >= 0
-            piece[own[hit], m], score[own[hit], m] = vocabulary.ids[at[hit]], vocabulary.scores[at[hit]]
-            if m == 0:
-                piece[own[~hit], 0], score[own[~hit], 0] = vocabulary.byte_ids[text[d - 1, rows[~hit]]], vocabulary.byte_score
+    above, column = np.zeros(len(words), np.int64), np.zeros(len(words), np.uint64)
+    shared = np.ones(max(len(words) - 1, 0), bool)
+    parent, hashes, last = [np.zeros(1, np.int64)], [np.zeros(1, np.uint64)], [np.zeros(1, np.uint8)]
+    terminal, levels, used = np.zeros(len(words), np.int64), [], 1
+    for d in range(deep):
+        inside = lengths > d
+        shared &= (text[d, 1:] == text[d, :-1]) & inside[1:] & inside[:-1]
+        rows = np.flatnonzero(inside & ~np.r_[False, shared])
+        column = column * _STEP + ta.mix(text[d].astype(np.uint64) + np.uint64(1))
+        parent.append(above[rows])
+        hashes.append(column[rows])
+        last.append(text[d, rows])
+        here = np.zeros(len(words), np.int64)
+        here[rows] = np.arange(used, used + len(rows))
+        above = np.maximum.accumulate(here)
+        ends = lengths == d + 1
+        terminal[ends] = above[ends]
         levels.append((used, used + len(rows)))
         used += len(rows)
-    return Trie(levels, before, piece, score, nodes[lengths, np.arange(len(words))])
+    parent, hashes, last = np.concatenate(parent), np.concatenate(hashes), np.concatenate(last)
+
+    counts, found = np.zeros(used, np.int64), []
+    begin, power = np.arange(used), np.ones(1, np.uint64)
+    for start, _ in levels[: vocabulary.longest]:
+        # `begin` is one byte further back for every node that is deep enough.
+        begin = parent[begin[start - used :]]
+        power = power * _STEP
+        at = vocabulary.find(hashes[start:] - hashes[begin] * power)
+        hit = np.flatnonzero(at >= 0) if found else np.arange(used - start)
+        at, own = at[hit], hit + start
+        ids, scores = vocabulary.ids[at], vocabulary.scores[at]
+        if not found:
+            ids = np.where(at < 0, vocabulary.byte_ids[last[own]], ids)
+            scores = np.where(at < 0, vocabulary.byte_score, scores)
+        found.append((own, counts[own], begin[hit], ids, scores))
+        counts[own] += 1
+    first = np.r_[0, np.cumsum(counts)]
+    before, piece, score = np.zeros(first[-1], np.int64), np.zeros(first[-1], np.int32), np.zeros(first[-1])
+    for own, rank, origin, ids, scores in found:
+        place = first[own] + rank
+        before[place], piece[place], score[place] = origin, ids, scores
+    return Trie(levels, first, before, np.repeat(np.arange(used), counts), piece, score, terminal)
 
 
 def token_counts(trie: Trie) -> np.ndarray:
     """Number of tokens in the likeliest segmentation of every node's prefix."""
-    best, count = np.zeros(len(trie.before)), np.zeros(len(trie.before), np.int64)
+    best, count = np.zeros(len(trie.first) - 1), np.zeros(len(trie.first) - 1, np.int64)
     for a, b in trie.levels:
-        total = best[trie.before[a:b]] + trie.score[a:b]
-        last = total.argmax(1)
-        best[a:b] = total[np.arange(b - a), last]
-        count[a:b] = count[trie.before[np.arange(a, b), last]] + 1
+        begin, own = trie.first[a], slice(trie.first[a], trie.first[b])
+        total = best[trie.before[own]] + trie.score[own]
+        best[a:b] = np.maximum.reduceat(total, trie.first[a:b] - begin)
+        likeliest = np.flatnonzero(total == best[trie.node[own]])
+        chosen = likeliest[np.searchsorted(likeliest, trie.first[a:b] - begin)]
+        count[a:b] = count[trie.before[begin + chosen]] + 1
     return count
 
 
-def last_piece_odds(trie: Trie) -> np.ndarray:
-    """Cumulated probabilities of the last piece's length, for every node's prefix."""
-    total = np.zeros(len(trie.before))
-    odds = np.ones(trie.score.shape, np.float32)
+@dataclass
+class LastPieces:
+    """How likely each piece is the last one before its node: log-probability, and a range of whole numbers.
+
+    Piece e has the range limits[e]..limits[e + 1].
+    """
+
+    log: np.ndarray
+    limits: np.ndarray
+
+
+def last_pieces(trie: Trie) -> LastPieces:
+    total, log = np.zeros(len(trie.first) - 1), np.zeros(len(trie.piece))
     for a, b in trie.levels:
-        each = total[trie.before[a:b]] + trie.score[a:b]
-        top = each.max(1, keepdims=True)
-        weight = np.exp(each - top)
-        mass = weight.sum(1, keepdims=True)
-        total[a:b] = (top + np.log(mass))[:, 0]
-        share = np.cumsum(weight / mass, 1)
-        odds[a:b] = np.where(share >= share[:, -1:], 1, share)
-    return odds
+        own = slice(trie.first[a], trie.first[b])
+        starts, node = trie.first[a:b] - trie.first[a], trie.node[own]
+        each = total[trie.before[own]] + trie.score[own]
+        total[a:b] = np.maximum.reduceat(each, starts)
+        total[a:b] += np.log(np.add.reduceat(np.exp(each - total[node]), starts))
+        log[own] = each - total[node]
+    return LastPieces(log, np.r_[0, np.cumsum(np.rint(np.exp(log) * 2.0**36).astype(np.int64))])
+
+
+def pick(trie: Trie, pieces: LastPieces, node: np.ndarray, level: np.ndarray) -> np.ndarray:
+    """Draw every node's last piece by its probability, given numbers from 0 up to 1."""
+    low, high = pieces.limits[trie.first[node]], pieces.limits[trie.first[node + 1]]
+    value = low + (level * (high - low)).astype(np.int64)
+    # Most often the longest piece is drawn.
+    chosen = trie.first[node + 1] - 1
+    other = np.flatnonzero(value < pieces.limits[chosen])
+    chosen[other] = np.searchsorted(pieces.limits, value[other], "right") - 1
+    return chosen
