@@ -89,8 +89,7 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def sampled_encodings(spark: SparkSession, folder: str) -> DataFrame:
     """Two sampled encodings of every document, with the size and digest of the text they decode to."""
-    encodings = sampled_encoding.encode(_table(spark, folder, "documents"), vocabulary_path())
-    decoded = sampled_encoding.decode(encodings, vocabulary_path())
+    decoded = sampled_encoding.encode(_table(spark, folder, "documents"), vocabulary_path(), with_text=True)
     return decoded.withColumn("decoded_bytes", F.octet_length("text")).withColumn("decoded_sha1", F.sha1("text")).drop("text")
 
 

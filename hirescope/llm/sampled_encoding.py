@@ -27,6 +27,7 @@ from hirescope.llm import unigram
 
 # Departures this much less likely (as a logarithm) than the first ones can't be sampled before them.
 _FAR = 60.0
+_DECODED_ROWS = 256
 
 
 def _uniform(key: np.ndarray, *place: int | np.ndarray) -> np.ndarray:
@@ -134,7 +135,21 @@ def _token_ids(trie: unigram.Trie, piece: np.ndarray, bounds: np.ndarray) -> np.
     return trie.piece[piece[np.repeat(bounds[:-1] + bounds[1:] - 1, np.diff(bounds)) - np.arange(len(piece))]]
 
 
-def encode(docs: DataFrame, vocabulary: str, samples: int = 2, seed: int = 0) -> DataFrame:
+def _decoded(batches: Iterator[pa.RecordBatch], vocabulary: str) -> Iterator[pa.RecordBatch]:
+    """Add the text of every row's token ids."""
+    pieces = np.array(unigram.load(vocabulary).pieces, object)
+    for whole in batches:
+        # A slice at a time, so that few decoded texts are held at once.
+        for first in range(0, whole.num_rows, _DECODED_ROWS):
+            batch = whole.slice(first, _DECODED_ROWS)
+            column = batch.column("ids")
+            flat, offsets = column.values.to_numpy(), column.offsets.to_numpy()
+            texts = [b"".join(pieces[flat[a:b]]).decode(errors="replace") for a, b in zip(offsets[:-1], offsets[1:])]
+            texts = [t if known else None for t, known in zip(texts, column.is_valid().to_pylist())]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
+
+
+def encode(docs: DataFrame, vocabulary: str, samples: int = 2, seed: int = 0, with_text: bool = False) -> DataFrame:
     """Up to `samples` distinct encodings of every text, likeliest draw first.
 
     Columns: doc_id, sample (from 1), ids (token ids), log_prob (of this
@@ -146,7 +161,8 @@ def encode(docs: DataFrame, vocabulary: str, samples: int = 2, seed: int = 0) ->
     fewer rows; null and empty texts give one row without tokens. The sample
     depends on the seed, doc_id and text only, so repeated rows give repeated
     results. An empty table gives an empty result. `vocabulary` is the path of
-    a SentencePiece model that every executor can read.
+    a SentencePiece model that every executor can read. `with_text` adds the
+    column `text` as `decode` does, but in the same pass over the data.
     """
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,20 +201,14 @@ def encode(docs: DataFrame, vocabulary: str, samples: int = 2, seed: int = 0) ->
 
     narrow = docs.select("doc_id", F.xxhash64("doc_id").alias("key"), F.col("text").cast("string").alias("text"))
     kind = narrow.schema["doc_id"].dataType.simpleString()
-    return narrow.mapInArrow(encoded, f"doc_id {kind}, sample int, ids array<int>, log_prob double, log_inclusion double")
+    schema = f"doc_id {kind}, sample int, ids array<int>, log_prob double, log_inclusion double"
+    if with_text:
+        return narrow.mapInArrow(lambda batches: _decoded(encoded(batches), vocabulary), schema + ", text string")
+    return narrow.mapInArrow(encoded, schema)
 
 
 def decode(encodings: DataFrame, vocabulary: str) -> DataFrame:
     """Add the column `text`, decoded from the token ids in `ids`; null ids give a null text."""
-
-    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = np.array(unigram.load(vocabulary).pieces, object)
-        for batch in batches:
-            column = batch.column("ids")
-            flat, offsets = column.values.to_numpy(), column.offsets.to_numpy()
-            texts = [b"".join(pieces[flat[a:b]]).decode(errors="replace") for a, b in zip(offsets[:-1], offsets[1:])]
-            texts = [t if known else None for t, known in zip(texts, column.is_valid().to_pylist())]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
-
     plain = encodings.drop("text")
-    return plain.mapInArrow(decoded, StructType([*plain.schema.fields]).add("text", StringType()))
+    schema = StructType([*plain.schema.fields]).add("text", StringType())
+    return plain.mapInArrow(lambda batches: _decoded(batches, vocabulary), schema)

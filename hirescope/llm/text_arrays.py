@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Texts are handled in runs of about this many bytes; a longer text is a run
 # of its own.
@@ -69,16 +70,16 @@ class Run:
 
 def runs(column: pa.Array, limit: int = RUN_BYTES) -> Iterator[Run]:
     """Split a string column into runs of whole texts; null counts as empty."""
-    texts = column.cast(pa.large_binary()).to_pylist()
+    sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64) + 1
+    total = np.cumsum(sizes)
     first = 0
-    while first < len(texts):
-        last, size = first, 0
-        while last < len(texts) and (last == first or size + len(texts[last] or b"") < limit):
-            size += len(texts[last] or b"") + 1
-            last += 1
-        part = [t or b"" for t in texts[first:last]]
-        ends = np.cumsum([len(t) + 1 for t in part]) - 1
-        yield Run(first, np.frombuffer(b"\n".join(part) + b"\n", np.uint8), np.r_[0, ends[:-1] + 1], ends)
+    while first < len(sizes):
+        before = total[first] - sizes[first]
+        last = max(first + 1, int(np.searchsorted(total, before + limit, "right")))
+        # Only this run's texts are copied, not the whole column.
+        part = [t or b"" for t in column.slice(first, last - first).cast(pa.large_binary()).to_pylist()]
+        ends = total[first:last] - before - 1
+        yield Run(first, np.frombuffer(b"\n".join(part) + b"\n", np.uint8), ends - sizes[first:last] + 1, ends)
         first = last
 
 

@@ -104,6 +104,8 @@ def test_encodings_decode_and_repeat(docs, texts):
     assert all(r.text == (texts[r.doc_id] or "") for r in decoded)
     distinct = {(r.doc_id, tuple(r.ids)) for r in decoded}
     assert len(distinct) == len({(r.doc_id, r.sample) for r in decoded}) and {r.doc_id for r in decoded} == set(range(len(texts)))
+    in_one_pass = sampled_encoding.encode(docs, vocabulary_path(), samples=3, with_text=True).collect()
+    assert sorted(map(repr, in_one_pass)) == sorted(map(repr, decoded))
     again = sampled_encoding.encode(docs.repartition(5), vocabulary_path(), samples=3).collect()
     assert sorted((r.doc_id, r.sample, r.ids) for r in again) == sorted((r.doc_id, r.sample, r.ids) for r in encodings.collect())
 
