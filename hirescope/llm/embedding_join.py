@@ -16,6 +16,8 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ from hirescope.llm.storage import stored
 
 BLOCKS = 4
 TILE_ROWS = 4096
+# Tiles are filled by tasks of about this many tiles, so that few stay partly empty.
+_TILES_PER_TASK = 8
 _STRIPE = 256
 _TILE_DDL = "dims int, tile long, low array<double>, high array<double>, ids binary, copies binary, vectors binary"
 
@@ -52,7 +56,7 @@ def _leads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leads, pa.list_(pa.float64()))], [*batch.schema.names, "leads"])
 
 
-def _tiles(rows: DataFrame, block: int) -> DataFrame:
+def _tiles(rows: DataFrame, count: int, block: int) -> DataFrame:
     """Vectors of one block's neighbourhoods, packed into rows of at most TILE_ROWS vectors."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,10 +83,21 @@ def _tiles(rows: DataFrame, block: int) -> DataFrame:
             yield tile(dims)
 
     lead = F.col("leads")[block]
-    ordered = rows.select("row", "copies", "embedding", lead.alias("lead")).repartitionByRange("lead").sortWithinPartitions("lead")
+    ordered = rows.select("row", "copies", "embedding", lead.alias("lead")).repartitionByRange(
+        1 + count // (_TILES_PER_TASK * TILE_ROWS), "lead"
+    ).sortWithinPartitions("lead")
     return ordered.drop("lead").mapInArrow(pack, _TILE_DDL).withColumn("block", F.lit(block))
 
 
+@lru_cache(maxsize=2)
+def _read_tile(file: str, block: int, dims: int, tile: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids, numbers of copies and vectors of a stored tile."""
+    store, path = fs.FileSystem.from_uri(file.replace("s3a://", "s3://", 1))
+    own = [("block", "=", block), ("dims", "=", dims), ("tile", "=", tile)]
+    row = pq.read_table(path, columns=["ids", "copies", "vectors"], filters=own, filesystem=store).to_pylist()[0]
+    return np.frombuffer(row["ids"], np.int64), np.frombuffer(row["copies"], np.int64), np.frombuffer(row["vectors"]).reshape(-1, dims)
+
+
 def linked(x: np.ndarray, y: np.ndarray, block: int, min_cosine: float) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """Links between rows of two tiles that this block answers for.
 
@@ -133,10 +148,11 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = 0.9) -> DataFrame:
     copies = usable.groupBy("embedding").agg(F.min("vec_id").alias("row"), F.count("*").alias("copies"))
     ddl = "embedding array<double>, row long, copies long, leads array<double>"
     distinct = stored(copies.mapInArrow(_leads, ddl), "vectors")
-    tiles = _tiles(distinct, 0)
+    count = distinct.count()
+    tiles = _tiles(distinct, count, 0)
     for block in range(1, BLOCKS):
-        tiles = tiles.unionByName(_tiles(distinct, block))
-    tiles = stored(tiles, "tiles")
+        tiles = tiles.unionByName(_tiles(distinct, count, block))
+    tiles = stored(tiles, "tiles").withColumn("file", F.col("_metadata.file_path"))
 
     side = lambda name, *more: tiles.select("block", "dims", *(F.col(c).alias(f"{c}_{name}") for c in ("tile", *more)))
     gap = F.zip_with(
@@ -145,20 +161,16 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = 0.9) -> DataFrame:
         lambda p, q: F.greatest(p, q, F.lit(0.0)),
     )
     distance = F.aggregate(gap, F.lit(0.0), lambda total, g: total + g * g)
-    close = side("a", "low", "high").join(side("b", "low", "high"), ["block", "dims"]).where("tile_a <= tile_b").where(
+    close = side("a", "low", "high", "file").join(side("b", "low", "high", "file"), ["block", "dims"]).where("tile_a <= tile_b").where(
         distance * F.col("dims") <= (2 - 2 * min_cosine) * F.size("low_a") + 1e-5
-    ).select("block", "dims", "tile_a", "tile_b")
-    data = ("ids", "copies", "vectors")
-    pairs = close.join(side("a", *data), ["block", "dims", "tile_a"]).join(side("b", *data), ["block", "dims", "tile_b"])
+    ).select("block", "dims", "tile_a", "file_a", "tile_b", "file_b")
+    close = stored(close, "tile-pairs")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(batch.num_rows):
-                pair = {name: batch.column(name)[i].as_py() for name in batch.schema.names}
+            for pair in batch.to_pylist():
                 (ids, n, x), (other_ids, other_n, y) = (
-                    (np.frombuffer(pair[f"ids_{s}"], np.int64), np.frombuffer(pair[f"copies_{s}"], np.int64),
-                     np.frombuffer(pair[f"vectors_{s}"]).reshape(-1, pair["dims"]))
-                    for s in "ab"
+                    _read_tile(pair[f"file_{s}"], pair["block"], pair["dims"], pair[f"tile_{s}"]) for s in "ab"
                 )
                 out = [np.zeros((3, 0), np.int64)]
                 for first, r, c, match in linked(x, y, pair["block"], min_cosine):
@@ -170,8 +182,11 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = 0.9) -> DataFrame:
                     out.append(np.stack([other_ids[c], n[r] @ match, low_c])[:, match.any(0)])
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.concatenate(out, 1)], ["row", "links", "low"])
 
-    narrow = pairs.select("block", "dims", "tile_a", "tile_b", *(f"{c}_{s}" for s in "ab" for c in data))
-    found = stored(narrow.repartition("block", "tile_a", "tile_b").mapInArrow(compare, "row long, links long, low long"), "near")
+    # Pairs name their tiles, whose vectors each task reads from the stored table instead of a shuffle.
+    pairs = close.count()
+    tasks = max(1, min(pairs, 4 * vectors.sparkSession.sparkContext.defaultParallelism), pairs // 64)
+    spread = close.repartitionByRange(tasks, "block", "tile_a", "tile_b").sortWithinPartitions("block", "tile_a", "tile_b")
+    found = stored(spread.mapInArrow(compare, "row long, links long, low long"), "near")
     members = usable.join(distinct.select("embedding", "row", "copies"), "embedding").select("vec_id", "row", "copies")
     groups = components(
         found.select(F.col("row").alias("a"), F.col("low").alias("b")).unionByName(members.select(F.col("row").alias("a"), F.col("vec_id").alias("b")))
