@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirescope.llm import text_arrays as ta
@@ -59,12 +59,14 @@ def fit(docs: DataFrame, sample_rows: int = 2000, landmarks: int = 192, ridge: f
     """
     known = docs.select("doc_id", "text", "lang").where("lang IS NOT NULL AND text IS NOT NULL AND text != ''")
     languages = [r.lang for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(sample_rows // 8).collect()]
-    order = F.xxhash64("doc_id", F.lit("language"))
-    rows = [
-        (r.text, i)
-        for i, lang in enumerate(languages)
-        for r in known.where(F.col("lang") == lang).orderBy(order, "text").limit(sample_rows // len(languages)).collect()
-    ]
+    # Choose by hashes first, so that only the sample's texts reach the driver; repeated rows count once.
+    keyed = known.where(F.col("lang").isin(languages)).withColumn("order", F.xxhash64("doc_id", F.lit("language"))).withColumn("digest", F.xxhash64("text"))
+    keys = ["lang", "order", "digest"]
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("order", "digest"))
+    chosen = keyed.select(*keys).withColumn("place", place).where(F.col("place") <= sample_rows // max(len(languages), 1))
+    found = keyed.join(F.broadcast(chosen.drop("place").distinct()), keys).dropDuplicates(keys).collect()
+    rows = sorted((languages.index(r.lang), r.order, r.digest, r.text) for r in found)
+    rows = [(text, i) for i, _, _, text in rows]
     if not rows:
         return KernelModel([], np.zeros((0, PLACES), np.float32), np.zeros((0, 0), np.float32), np.zeros(0))
     x = np.concatenate(list(presence(pa.array([t for t, _ in rows], pa.string()))))
