@@ -94,6 +94,14 @@ def select_daily_snapshots_by_arrival(responses: DataFrame, tz: str = BUSINESS_T
     return best.select("snapshot_date", "best.run_ts", "best.landed_at")
 
 
+def slot_landing_latency(responses: DataFrame) -> DataFrame:
+    """Per slot, when its counted attempts had landed in all shards and how long after its time."""
+    counted = counted_attempts(responses).select(*ATTEMPT_KEY)
+    landed = responses.join(counted, ATTEMPT_KEY, "left_semi").groupBy("run_ts").agg(F.max("received_at").alias("landed_at"))
+    seconds = F.floor((F.unix_micros("landed_at") - F.unix_micros("run_ts")) / F.lit(1_000_000))
+    return landed.select("run_ts", "landed_at", seconds.cast("bigint").alias("latency_seconds"))
+
+
 def attempt_summary(responses: DataFrame) -> DataFrame:
     """Per (run_ts, shard, attempt): requests, failures and the first response."""
     first_ok = _first_ok()

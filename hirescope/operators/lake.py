@@ -72,7 +72,7 @@ def lake_rows(
     category: str = IT_CATEGORY,
     industry_prefix: str = IT_INDUSTRY_PREFIX,
     match: str = "substring",
-    files_per_slot: int | None = None,
+    responses_per_file: int | None = None,
 ) -> DataFrame:
     """Processed snapshot rows of every slot, with `run_ts` and `shard` kept.
 
@@ -82,10 +82,11 @@ def lake_rows(
     `response_id`. Landed-twice copies are identical rows and are removed
     with one hash `distinct`; flattening runs after that shuffle.
 
-    With `files_per_slot`, the deduplicating shuffle is also the write
-    layout: rows are hash-partitioned by (slot, bucket of response_id), so a
-    slot is spread over that many tasks and files, and the distinct, whose
-    keys include those columns, needs no further exchange.
+    With `responses_per_file`, the deduplicating shuffle is also the write
+    layout: rows are hash-partitioned by (slot, bucket of response_id), with
+    one bucket for so many responses of the slot, so tasks and files keep
+    their size as slots grow. The distinct, whose keys include those columns,
+    needs no further exchange.
     """
     kept = items.where(
         it_condition(
@@ -99,12 +100,14 @@ def lake_rows(
     slots = counted_responses(responses, tz).select(
         "response_id", "run_ts", "shard", "snapshot_date", "snapshot_hour"
     )
+    if responses_per_file:
+        # One row per slot, so its size is bounded by the collection calendar.
+        buckets = slots.groupBy("run_ts").agg(F.ceil(F.count(F.lit(1)) / responses_per_file).alias("_buckets"))
+        bucket = F.pmod(F.xxhash64("response_id"), F.col("_buckets"))
+        slots = slots.join(F.broadcast(buckets), "run_ts").withColumn("_bucket", bucket).drop("_buckets")
     joined = kept.join(slots, "response_id", "inner")
-    if files_per_slot:
-        bucket = F.pmod(F.xxhash64("response_id"), F.lit(files_per_slot))
-        joined = joined.withColumn("_bucket", bucket).repartition(
-            "snapshot_date", "snapshot_hour", "_bucket"
-        )
+    if responses_per_file:
+        joined = joined.repartition("snapshot_date", "snapshot_hour", "_bucket")
     deduped = joined.distinct()
     return deduped.select(
         "snapshot_date",

@@ -11,7 +11,7 @@ reading the exploded mart.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirescope.functions.dates import BUSINESS_TZ, iso_to_date
@@ -57,16 +57,18 @@ def latest_slot_rows(lake: DataFrame, daily_slots: DataFrame) -> DataFrame:
     return lake.join(chosen, ["snapshot_date", "run_ts"], "left_semi")
 
 
-def to_day_postings(latest: DataFrame, tz: str = BUSINESS_TZ) -> DataFrame:
+def to_day_postings(latest: DataFrame, tz: str = BUSINESS_TZ, keep_null: bool = False) -> DataFrame:
     """Posting-grain mart input: real dates and split, normalised lists.
 
-    Rows with a NULL list are dropped, as the fan-out would drop them.
+    Rows with a NULL list are dropped, as the fan-out would drop them. With
+    `keep_null` such a list becomes one NULL element, so that the row stays.
     """
-    return latest.where(
-        F.col("keyword").isNotNull()
-        & F.col("job_name").isNotNull()
-        & F.col("location_name").isNotNull()
-    ).select(
+    complete = F.col("keyword").isNotNull() & F.col("job_name").isNotNull() & F.col("location_name").isNotNull()
+
+    def elements(name: str) -> Column:
+        return F.coalesce(split_list(name), F.array(F.lit(None).cast("string"))) if keep_null else split_list(name)
+
+    return latest.where(F.lit(True) if keep_null else complete).select(
         "snapshot_date",
         "run_ts",
         "response_id",
@@ -88,9 +90,9 @@ def to_day_postings(latest: DataFrame, tz: str = BUSINESS_TZ) -> DataFrame:
         "required_education_level_name",
         "salary_name",
         "close_type_name",
-        split_list("keyword").alias("keywords"),
-        split_list("job_name").alias("job_names"),
-        F.transform(split_list("location_name"), lambda entry: normalize_location(entry)).alias("locations"),
+        elements("keyword").alias("keywords"),
+        elements("job_name").alias("job_names"),
+        F.transform(elements("location_name"), lambda entry: normalize_location(entry)).alias("locations"),
     )
 
 

@@ -151,22 +151,23 @@ def approx_distinct_postings_by_region(postings: DataFrame, lg_nom_entries: int
     )
 
 
-def approx_top_keywords(postings: DataFrame, k: int = 20, max_items_tracked: int = 100_000) -> DataFrame:
-    """Most frequent keywords over (day, posting) pairs, with estimated counts.
+def top_keywords(postings: DataFrame, k: int = 20) -> DataFrame:
+    """Most frequent keywords over (day, posting) pairs.
 
-    Each (day, posting) contributes its distinct keywords once; a frequent
-    items sketch finds the heavy hitters with partial aggregation, so no
-    shuffle by keyword is needed.
+    Each (day, posting) contributes its distinct keywords once. Tasks count
+    their own keywords before the shuffle, so it carries one number per task and
+    keyword. That is no more than sketches would send, holds for any number
+    of keywords, and leaves the estimate without error.
     """
     sets = (
         _with_id(postings)
         .groupBy(DAY, "id")
         .agg(F.array_distinct(F.flatten(F.collect_list("keywords"))).alias("kw"))
     )
-    keywords = sets.select(F.explode("kw").alias("keyword")).where(F.col("keyword") != "")
-    top = keywords.agg(
-        F.expr(f"approx_top_k(keyword, {int(k)}, {int(max_items_tracked)})").alias("top")
-    )
-    return top.select(F.explode("top").alias("t")).select(
-        F.col("t.item").alias("keyword"), F.col("t.count").cast("double").alias("est_count")
+    counts = (
+        sets.select(F.explode("kw").alias("keyword"))
+        .where(F.col("keyword") != "")
+        .groupBy("keyword")
+        .agg(F.count(F.lit(1)).cast("double").alias("est_count"))
     )
+    return counts.orderBy(F.col("est_count").desc(), "keyword").limit(k)

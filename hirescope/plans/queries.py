@@ -39,8 +39,15 @@ def _postings(spark: SparkSession, root: str) -> DataFrame:
     return mart.day_postings(*_inputs(spark, root))
 
 
+def _written_once(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write a narrow frame that a report reads several times, and read it back."""
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def _latest(spark: SparkSession, root: str) -> DataFrame:
-    return mart.newest_day_postings(*_inputs(spark, root))
+    return _written_once(spark, mart.newest_day_postings(*_inputs(spark, root)), "newest-day")
 
 
 def _daily(spark: SparkSession, root: str) -> DataFrame:
@@ -52,7 +59,7 @@ def _latest_slot_lake(spark: SparkSession, root: str) -> DataFrame:
     responses, items = _inputs(spark, root)
     daily = collection.select_daily_snapshots(responses)
     newest = daily.join(F.broadcast(mart.newest_mart_day(responses, items)), "snapshot_date", "left_semi")
-    return mart.slot_lake_rows(responses, items, newest)
+    return _written_once(spark, mart.slot_lake_rows(responses, items, newest), "newest-slot")
 
 
 # Collection runs
@@ -78,6 +85,10 @@ def late_responses(spark: SparkSession, root: str) -> DataFrame:
     return collection.late_responses(tables.read_responses(spark, root))
 
 
+def slot_landing_latency(spark: SparkSession, root: str) -> DataFrame:
+    return collection.slot_landing_latency(tables.read_responses(spark, root))
+
+
 def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
     return collection.duplicate_deliveries(*_inputs(spark, root))
 
@@ -102,6 +113,15 @@ def build_mart(spark: SparkSession, root: str) -> DataFrame:
     return jobs.register_mart(spark, mart_root, "mart")
 
 
+def build_full_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the mart with the postings that lack a keyword, job name or location list."""
+    responses, items = _inputs(spark, root)
+    lake_root, mart_root = scratch_path(spark, "lake"), scratch_path(spark, "full-mart")
+    jobs.run_lake_job(responses, items, lake_root)
+    jobs.run_mart_job(spark, responses, lake_root, mart_root, keep_null=True)
+    return jobs.read_mart(spark, mart_root)
+
+
 BACKFILL_FROM = dt.date(2025, 3, 5)
 BACKFILL_TO = dt.date(2025, 3, 7)
 
@@ -259,7 +279,7 @@ def approx_distinct_postings_by_region(spark: SparkSession, root: str) -> DataFr
 
 
 def approx_top_keywords(spark: SparkSession, root: str) -> DataFrame:
-    return trends.approx_top_keywords(_postings(spark, root))
+    return trends.top_keywords(_postings(spark, root))
 
 
 # Personalised reports

@@ -64,7 +64,7 @@ def test_top_keywords(postings):
         .agg(F.count_distinct("snapshot_date", "id"))
         .collect()
     }
-    got = {r.keyword: r.est_count for r in trends.approx_top_keywords(postings).collect()}
+    got = {r.keyword: r.est_count for r in trends.top_keywords(postings).collect()}
     twentieth = sorted(exact.values(), reverse=True)[min(19, len(exact) - 1)]
     assert len(got) == min(20, len(exact))
     for keyword, estimate in got.items():
@@ -82,7 +82,9 @@ def test_embeddings_once_per_text(spark):
 
 
 def test_word2vec_vectors(postings):
-    vectors = recommend.word2vec_keyword_vectors(postings, vector_size=8, min_count=5)
+    vectors = recommend.word2vec_keyword_vectors(postings, vector_size=8)
     rows = vectors.collect()
-    assert rows and all(len(r.embedding) == 8 for r in rows)
+    keywords = postings.where("id IS NOT NULL").select(F.explode("keywords").alias("k")).where("k <> ''").distinct()
+    assert {r.keyword for r in rows} == {r.k for r in keywords.collect()}
+    assert all(len(r.embedding) == 8 for r in rows)
     assert len({r.keyword for r in rows}) == len(rows)
