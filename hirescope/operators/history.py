@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirescope.functions.dates import BUSINESS_TZ, iso_to_date, snapshot_date
 from hirescope.operators.collection import counted_attempts
 from hirescope.session import checkpoint_root
 
@@ -25,6 +26,45 @@ def _latest_delivery(cols: list[str]) -> Column:
     return F.max_by(F.struct(*cols), F.struct("response_id", "item_no"))
 
 
+def posting_survival_by_close_type(lake: DataFrame, last_day: DataFrame, tz: str = BUSINESS_TZ) -> DataFrame:
+    """How long postings stay open, per deadline kind (Kaplan-Meier estimate).
+
+    A posting counts from the age at which it was first seen. One still seen on
+    the last day (`last_day` has one row with that snapshot_date) has not closed.
+    Windows run over counts per age, which the calendar bounds.
+    """
+    seen = _with_id(lake).groupBy("id").agg(
+        F.min("run_ts").alias("first"),
+        F.max("run_ts").alias("last"),
+        F.max_by(F.struct("close_type_name", "posting_date"), F.struct("run_ts", "response_id", "item_no")).alias("v"),
+    )
+    posted = iso_to_date(F.col("v.posting_date"), tz)
+    ages = seen.crossJoin(F.broadcast(last_day.select("snapshot_date"))).select(
+        F.col("v.close_type_name").alias("close_type_name"),
+        F.datediff(snapshot_date(F.col("first"), tz), posted).alias("age_first"),
+        F.datediff(snapshot_date(F.col("last"), tz), posted).alias("age_last"),
+        (snapshot_date(F.col("last"), tz) < F.col("snapshot_date")).cast("long").alias("closed"),
+    ).where(F.col("age_first").isNotNull())
+    steps = F.explode(
+        F.array(
+            F.struct(F.col("age_first").alias("age_days"), F.lit(1).alias("entered"), F.lit(0).alias("left"), F.lit(0).cast("long").alias("closed")),
+            F.struct(F.col("age_last").alias("age_days"), F.lit(0).alias("entered"), F.lit(1).alias("left"), F.col("closed")),
+        )
+    )
+    per_age = ages.select("close_type_name", steps.alias("s")).groupBy("close_type_name", "s.age_days").agg(
+        F.sum("s.entered").alias("entered"), F.sum("s.left").alias("left"), F.sum("s.closed").alias("closed")
+    )
+    until = Window.partitionBy("close_type_name").orderBy("age_days")
+    # Who leaves at an age is still at risk at that age.
+    at_risk = F.sum("entered").over(until) - F.sum("left").over(until) + F.col("left")
+    return (
+        per_age.withColumn("at_risk", at_risk)
+        .where("closed > 0")
+        .withColumn("open_share", F.product(1 - F.col("closed") / F.col("at_risk")).over(until))
+        .select("close_type_name", "age_days", "closed", "at_risk", "open_share")
+    )
+
+
 def posting_lifecycle(lake: DataFrame) -> DataFrame:
     """First and last slot, number of slots and peak counters per posting.
 

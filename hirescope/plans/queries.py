@@ -313,6 +313,10 @@ def matches_per_user(spark: SparkSession, root: str) -> DataFrame:
     return profiles.matches_per_user(*_latest_and_users(spark, root))
 
 
+def skill_gaps_per_user(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.skill_gaps_per_user(*_latest_and_users(spark, root), tables.read_benefit_terms(spark, root))
+
+
 # Recommendations
 
 
@@ -404,6 +408,11 @@ def posting_lifecycle(spark: SparkSession, root: str) -> DataFrame:
     return history.posting_lifecycle(lake.lake_rows(*_inputs(spark, root)))
 
 
+def posting_survival_by_close_type(spark: SparkSession, root: str) -> DataFrame:
+    last_day = _daily(spark, root).agg(F.max("snapshot_date").alias("snapshot_date"))
+    return history.posting_survival_by_close_type(lake.lake_rows(*_inputs(spark, root)), last_day)
+
+
 def slot_changes(spark: SparkSession, root: str) -> DataFrame:
     responses, items = _inputs(spark, root)
     return history.slot_changes(lake.lake_rows(responses, items), responses)
