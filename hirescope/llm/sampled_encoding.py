@@ -45,10 +45,27 @@ class Choices:
     bounds: np.ndarray
 
 
+def _draw_chain(trie: unigram.Trie, last: unigram.LastPieces, node: int, key: np.ndarray, *place: int) -> np.ndarray:
+    """Draw a segmentation of the prefix that ends at a chain's node: a last piece for every node, then the way back."""
+    start = int(trie.chains[np.searchsorted(trie.chains, node, "right") - 1])
+    nodes = np.arange(start, node + 1)
+    chosen = unigram.pick(trie, last, nodes, _uniform(key, *place, nodes - start))
+    before, at, way = (trie.before[chosen] - start).tolist(), node - start, []
+    while at >= 0:
+        way.append(at)
+        at = before[at]
+    return chosen[way]
+
+
 def _draw(trie: unigram.Trie, last: unigram.LastPieces, terminals: np.ndarray, keys: np.ndarray, sample: int) -> Choices:
     """Draw a segmentation of every pre-token by its probability."""
-    steps, active, node = [], np.arange(len(terminals)), terminals
+    active = np.flatnonzero(terminals < trie.chains[0])
+    steps, node = [], terminals[active]
     counts = np.zeros(len(terminals), np.int64)
+    long = {i: _draw_chain(trie, last, int(terminals[i]), keys[i : i + 1], sample)
+            for i in np.flatnonzero(terminals >= trie.chains[0]).tolist()}
+    for i, chosen in long.items():
+        counts[i] = len(chosen)
     while len(active):
         chosen = unigram.pick(trie, last, node, _uniform(keys[active], sample * 64 + len(steps)))
         steps.append((active, chosen))
@@ -60,6 +77,8 @@ def _draw(trie: unigram.Trie, last: unigram.LastPieces, terminals: np.ndarray, k
     pieces = np.zeros(bounds[-1], np.int64)
     for step, (owner, chosen) in enumerate(steps):
         pieces[bounds[owner] + step] = chosen
+    for i, chosen in long.items():
+        pieces[bounds[i] : bounds[i + 1]] = chosen
     return Choices(pieces, bounds)
 
 
@@ -80,6 +99,9 @@ class _Text:
         own, chosen = int(np.searchsorted(bounds, at, "right")) - 1, []
         here = int(self.trie.node[piece[at]])
         while here:
+            if chosen and here >= self.trie.chains[0]:
+                chosen.extend(_draw_chain(self.trie, self.pieces, here, self.key, turn, at, 1))
+                break
             a, b = self.trie.first[here : here + 2]
             share = np.exp(self.pieces.log[a:b])
             if not chosen:

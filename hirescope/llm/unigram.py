@@ -3,22 +3,26 @@
 A text is cut before every space that follows another byte, so that no piece
 of the vocabulary crosses a cut. The distinct pre-tokens of a run of texts are
 sorted into a trie; what depends on a prefix is computed once for all
-pre-tokens that share it. Everything works on UTF-8 bytes: a byte that no
-piece covers has a token of its own, so every text can be encoded and decoded
-without loss.
+pre-tokens that share it. Long pre-tokens (text without spaces, addresses,
+encoded data) share too little for that: each is a chain of nodes of its own.
+Everything works on UTF-8 bytes: a byte that no piece covers has a token of its
+own, so every text can be encoded and decoded without loss.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import sentencepiece
 
 from hirescope.llm import text_arrays as ta
 
-# Longer pre-tokens are cut after this many bytes.
+# Longer pre-tokens are chains beside the trie.
 MAX_BYTES = 64
 # Log-probability of a byte token below that of the rarest piece.
 BYTE_PENALTY = 10.0
@@ -73,7 +77,6 @@ def load(path: str) -> Vocabulary:
         elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
             pieces[i] = model.id_to_piece(i).replace("▁", " ").encode()
     usable = [i for i in range(size) if pieces[i] and not model.is_byte(i) and b" " not in pieces[i].lstrip(b" ")]
-    usable = [i for i in usable if len(pieces[i]) <= MAX_BYTES]
     scores = np.array([model.get_score(i) for i in usable])
     if scores.min() < -1000:
         ranks = np.argsort(np.argsort(-scores, kind="stable"), kind="stable")
@@ -109,10 +112,6 @@ def pre_tokens(run: ta.Run) -> PreTokens:
     starts = np.flatnonzero(begin)
     text = np.searchsorted(run.starts, starts, "right") - 1
     ends = np.minimum(np.r_[starts[1:], len(run.data)], run.ends[text])
-    if len(long := np.flatnonzero(ends - starts > MAX_BYTES)):
-        starts = np.sort(np.concatenate([starts, *(np.arange(starts[i] + MAX_BYTES, ends[i], MAX_BYTES) for i in long)]))
-        text = np.searchsorted(run.starts, starts, "right") - 1
-        ends = np.minimum(np.r_[starts[1:], len(run.data)], run.ends[text])
     hashes = ta.string_hashes(ta.prefix_sums(run.data), starts, ends)
     _, first, row = np.unique(hashes, return_index=True, return_inverse=True)
     data = run.data.tobytes()
@@ -125,14 +124,16 @@ def pre_tokens(run: ta.Run) -> PreTokens:
 
 @dataclass
 class Trie:
-    """Nodes in order of depth; node 0 is the root.
+    """Nodes in order of depth, then those of the chains; node 0 is the root.
 
+    Chain i has the nodes chains[i]..chains[i + 1], one for each byte.
     The pieces that end at node n are first[n]..first[n + 1], shorter ones
     first. Each has the node where it begins, the node where it ends, its id
     and its log-probability.
     """
 
     levels: list[tuple[int, int]]
+    chains: np.ndarray
     first: np.ndarray
     before: np.ndarray
     node: np.ndarray
@@ -141,11 +142,46 @@ class Trie:
     terminal: np.ndarray
 
 
+def _chain_pieces(words: list[bytes], used: int, vocabulary: Vocabulary) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each length, the pieces in words whose nodes follow the first `used`: end, rank there, begin, id and score."""
+    text = np.frombuffer(b"".join(words), np.uint8)
+    lengths = np.array([len(w) for w in words], int)
+    depth = np.arange(1, len(text) + 1) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    values = ta.mix(text.astype(np.uint64) + np.uint64(1))
+    hashes, power, rank = np.zeros(len(text), np.uint64), np.ones(1, np.uint64), np.zeros(len(text), np.int64)
+    for n in range(1, vocabulary.longest + 1):
+        own = np.flatnonzero(depth >= n)
+        hashes[own] += values[own + 1 - n] * power
+        power = power * _STEP
+        at = vocabulary.find(hashes[own])
+        if n > 1:
+            own, at = own[at >= 0], at[at >= 0]
+        ids, scores = vocabulary.ids[at], vocabulary.scores[at]
+        if n == 1:
+            ids = np.where(at < 0, vocabulary.byte_ids[text], ids)
+            scores = np.where(at < 0, vocabulary.byte_score, scores)
+        yield own + used, rank[own], np.where(depth[own] > n, own + used - n, 0), ids, scores
+        rank[own] += 1
+
+
 def build(words: list[bytes], vocabulary: Vocabulary) -> Trie:
-    """Trie of sorted distinct words with every piece that ends at each node."""
+    """Trie and chains of sorted distinct words with every piece that ends at each node."""
+    sizes = np.array([len(w) for w in words], int)
+    long = np.flatnonzero(sizes > MAX_BYTES)
+    if not len(long):
+        return _build(words, [], vocabulary)
+    short = np.flatnonzero(sizes <= MAX_BYTES)
+    trie = _build([words[i] for i in short], [words[i] for i in long], vocabulary)
+    terminal = np.zeros(len(words), np.int64)
+    terminal[short], terminal[long] = trie.terminal, trie.chains[1:] - 1
+    return replace(trie, terminal=terminal)
+
+
+def _build(words: list[bytes], long: list[bytes], vocabulary: Vocabulary) -> Trie:
+    """Trie of `words`, which has their terminals only, and chains of `long`."""
     lengths = np.array([len(w) for w in words], int)
     deep = int(lengths.max(initial=0))
-    text = np.frombuffer(np.array(words, f"S{max(deep, 1)}").tobytes(), np.uint8).reshape(len(words), -1).T
+    text = np.frombuffer(np.array(words, f"S{max(deep, 1)}").tobytes(), np.uint8).reshape(len(words), max(deep, 1)).T
     above, column = np.zeros(len(words), np.int64), np.zeros(len(words), np.uint64)
     shared = np.ones(max(len(words) - 1, 0), bool)
     parent, hashes, last = [np.zeros(1, np.int64)], [np.zeros(1, np.uint64)], [np.zeros(1, np.uint8)]
@@ -167,7 +203,8 @@ def build(words: list[bytes], vocabulary: Vocabulary) -> Trie:
         used += len(rows)
     parent, hashes, last = np.concatenate(parent), np.concatenate(hashes), np.concatenate(last)
 
-    counts, found = np.zeros(used, np.int64), []
+    chains = used + np.r_[0, np.cumsum([len(w) for w in long])].astype(np.int64)
+    counts, found = np.zeros(chains[-1], np.int64), []
     begin, power = np.arange(used), np.ones(1, np.uint64)
     for start, _ in levels[: vocabulary.longest]:
         # `begin` is one byte further back for every node that is deep enough.
@@ -182,12 +219,39 @@ def build(words: list[bytes], vocabulary: Vocabulary) -> Trie:
             scores = np.where(at < 0, vocabulary.byte_score, scores)
         found.append((own, counts[own], begin[hit], ids, scores))
         counts[own] += 1
+    if long:
+        for part in _chain_pieces(long, used, vocabulary):
+            found.append(part)
+            counts[part[0]] += 1
     first = np.r_[0, np.cumsum(counts)]
     before, piece, score = np.zeros(first[-1], np.int64), np.zeros(first[-1], np.int32), np.zeros(first[-1])
     for own, rank, origin, ids, scores in found:
         place = first[own] + rank
         before[place], piece[place], score[place] = origin, ids, scores
-    return Trie(levels, first, before, np.repeat(np.arange(used), counts), piece, score, terminal)
+    return Trie(levels, chains, first, before, np.repeat(np.arange(len(counts)), counts), piece, score, terminal)
+
+
+def _chain_totals(trie: Trie, a: int, b: int, summed: bool) -> list[float]:
+    """Log-probability of the prefix that ends at each node of a chain: of all its segmentations, or of the likeliest."""
+    own = slice(trie.first[a], trie.first[b])
+    before, score = np.maximum(trie.before[own] - a + 1, 0).tolist(), trie.score[own].tolist()
+    totals, begin = [0.0], 0
+    for end in (trie.first[a + 1 : b + 1] - trie.first[a]).tolist():
+        if end == begin + 1:
+            totals.append(totals[before[begin]] + score[begin])
+        else:
+            each = [totals[i] + s for i, s in zip(before[begin:end], score[begin:end])]
+            top = max(each)
+            totals.append(top + math.log(sum([math.exp(x - top) for x in each])) if summed else top)
+        begin = end
+    return totals[1:]
+
+
+def _likeliest(trie: Trie, best: np.ndarray, a: int, b: int) -> np.ndarray:
+    """Where the last piece of the likeliest segmentation begins, for the nodes a..b."""
+    begin, own = trie.first[a], slice(trie.first[a], trie.first[b])
+    likeliest = np.flatnonzero(best[trie.before[own]] + trie.score[own] == best[trie.node[own]])
+    return trie.before[begin + likeliest[np.searchsorted(likeliest, trie.first[a:b] - begin)]]
 
 
 def token_counts(trie: Trie) -> np.ndarray:
@@ -197,9 +261,13 @@ def token_counts(trie: Trie) -> np.ndarray:
         begin, own = trie.first[a], slice(trie.first[a], trie.first[b])
         total = best[trie.before[own]] + trie.score[own]
         best[a:b] = np.maximum.reduceat(total, trie.first[a:b] - begin)
-        likeliest = np.flatnonzero(total == best[trie.node[own]])
-        chosen = likeliest[np.searchsorted(likeliest, trie.first[a:b] - begin)]
-        count[a:b] = count[trie.before[begin + chosen]] + 1
+        count[a:b] = count[_likeliest(trie, best, a, b)] + 1
+    for a, b in pairwise(trie.chains.tolist()):
+        best[a:b] = _chain_totals(trie, a, b, summed=False)
+        tokens = [0]
+        for i in np.maximum(_likeliest(trie, best, a, b) - a + 1, 0).tolist():
+            tokens.append(tokens[i] + 1)
+        count[a:b] = tokens[1:]
     return count
 
 
@@ -223,6 +291,10 @@ def last_pieces(trie: Trie) -> LastPieces:
         total[a:b] = np.maximum.reduceat(each, starts)
         total[a:b] += np.log(np.add.reduceat(np.exp(each - total[node]), starts))
         log[own] = each - total[node]
+    for a, b in pairwise(trie.chains.tolist()):
+        own = slice(trie.first[a], trie.first[b])
+        total[a:b] = _chain_totals(trie, a, b, summed=True)
+        log[own] = total[trie.before[own]] + trie.score[own] - total[trie.node[own]]
     return LastPieces(log, np.r_[0, np.cumsum(np.rint(np.exp(log) * 2.0**36).astype(np.int64))])
 
 

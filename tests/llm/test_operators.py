@@ -131,7 +131,12 @@ def test_samples_follow_the_probabilities(spark):
     assert np.abs(shares - weight / weight.sum()).max() < 0.03
 
 
-def test_token_counts_are_minimal_cost(docs, texts):
+# Made-up texts without spaces.
+UNSPACED = ["東京の天気は晴れです。" * 30, "https://example.org/" + "information/about/international/" * 9, "first line\nsecond\n" * 20,
+            "aGVsbG8gd29ybGQh" * 20, "ความสามารถ" * 15]
+
+
+def test_token_counts_are_minimal_cost(spark, docs, texts):
     vocabulary = unigram.load(vocabulary_path())
     score = {vocabulary.pieces[i]: s for i, s in zip(vocabulary.ids, vocabulary.scores)}
 
@@ -143,8 +148,31 @@ def test_token_counts_are_minimal_cost(docs, texts):
         return best[-1][1]
 
     counts = {r.doc_id: r.n_tokens for r in token_count.count_tokens(docs, vocabulary_path()).collect()}
-    short = [i for i, t in enumerate(texts) if len(t or "") < 300 and i != 8]
-    assert [counts[i] for i in short] == [tokens((texts[i] or "").encode()) for i in short]
+    short = [i for i, t in enumerate(texts) if len(t or "") < 600]
+    assert 8 in short and [counts[i] for i in short] == [tokens((texts[i] or "").encode()) for i in short]
+    unspaced = spark.createDataFrame(list(enumerate(UNSPACED)), "doc_id long, text string")
+    found = sorted(map(tuple, token_count.count_tokens(unspaced, vocabulary_path()).collect()))
+    assert found == [(i, t.count(" ") + 1, tokens(t.encode())) for i, t in enumerate(UNSPACED)]
+
+
+def test_long_words_are_sampled_whole():
+    """Every token ends a sampled segmentation's prefix as often as among all segmentations."""
+    vocabulary, word = unigram.load(vocabulary_path()), b"internationalinformation" * 4
+    score = {vocabulary.pieces[i]: s for i, s in zip(vocabulary.ids, vocabulary.scores)}
+
+    def prefixes(text, ordered):
+        total = [0.0]
+        for end in range(1, len(text) + 1):
+            parts = [(a, ordered(text[a:end])) for a in range(max(0, end - 40), end)]
+            total.append(np.logaddexp.reduce([total[a] + score[p] for a, p in parts if p in score]))
+        return np.array(total)
+
+    before, after = prefixes(word, bytes), prefixes(word[::-1], lambda p: p[::-1])[::-1]
+    trie = unigram.build([b"in", word], vocabulary)
+    last = unigram.last_pieces(trie)
+    drawn = sampled_encoding._draw(trie, last, np.repeat(trie.terminal[1:], 4000), np.arange(4000, dtype=np.uint64), 1)
+    ends = np.bincount(trie.node[drawn.piece] - trie.chains[0], minlength=len(word)) / 4000
+    assert np.abs(ends - np.exp(before + after - before[-1])[1:]).max() < 0.04
 
 
 def test_classifiers_on_held_out_rows(spark):
