@@ -8,15 +8,16 @@ discarded whose sizes no longer allow enough overlap.
 Rows that agree on a group of n-grams belong to one block of rows. The hash range of
 n-grams is cut into ranges, and the smallest hashes of a range form a key. A
 small set has more ranges than similar sets can differ in, so that they agree
-on a whole range. For larger sets the number of ranges is chosen so that
-similar sets miss each other with a probability below 1e-9. A single n-gram
-that very many documents share never makes a block by itself.
+on a whole range. That range may be empty and give no key, so small sets are cut
+again by other hashes. For larger sets the number of ranges is chosen. Either
+way, similar sets miss each other with a probability below 1e-9.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ from hirescope.llm.components import components, smallest_linked
 from hirescope.llm.storage import stored
 
 KEY_GRAMS = 3
+# Largest probability that similar sets share no key.
+MISSED = 1e-9
 # Size of a column block, and of a tile of rows.
 COLUMNS = 4096
 TILE_ROWS = 1024
@@ -47,10 +50,27 @@ class Threshold:
     @property
     def large_ranges(self) -> int:
         agree = (self.percent / 100) ** KEY_GRAMS
-        return int(np.ceil(np.log(1e-9) / np.log(1 - agree)))
+        return int(np.ceil(np.log(MISSED) / np.log(1 - agree)))
 
-    def bands(self) -> list[tuple[int, int, int]]:
-        """(smallest size, largest size, ranges); a pair that can link shares a band.
+    def _repeats(self, low: int, high: int, differ: int, ranges: int) -> int:
+        """How often to cut sets that share low..high n-grams and differ in up to `differ`.
+
+        They miss each other in one cut if all they share falls into ranges
+        that also hold a difference.
+        """
+        # Probability of each number of ranges with a difference, for `apart` differences.
+        taken, apart, missed = np.eye(1, ranges + 1)[0], 0, 0.0
+        share = np.arange(ranges + 1) / ranges
+        for overlap in range(low, high + 1):
+            while apart < min(differ, overlap * (100 - self.percent) // self.percent):
+                taken = taken * share + np.r_[0, taken[:-1] * (1 - share[:-1])]
+                apart += 1
+            missed = max(missed, float(taken @ share**overlap))
+        return int(np.ceil(np.log(MISSED) / np.log(missed))) if missed else 1
+
+    @cache
+    def bands(self) -> tuple[tuple[int, int, int, int], ...]:
+        """(smallest size, largest size, ranges, cuts); a pair that can link shares a band.
 
         A band reaches below its predecessor's largest size by what the
         threshold allows. The last one has no end and uses KEY_GRAMS hashes a range.
@@ -61,23 +81,27 @@ class Threshold:
             differ = (100 - self.percent) * 2 * high // (100 + self.percent)
             reach = -(-self.percent * low // 100)
             if differ + 3 > self.large_ranges:
-                return [*out, (reach, 1 << 62, self.large_ranges)]
-            out.append((reach, high, differ + 3))
+                return (*out, (reach, 1 << 62, self.large_ranges, 1))
+            out.append((reach, high, differ + 3, self._repeats(reach, high, differ, differ + 3)))
             low = high + 1
 
 
 def block_keys(grams: np.ndarray, threshold: Threshold) -> np.ndarray:
     """Keys of a set of n-gram hashes, given sorted; similar sets share at least one."""
     keys = [np.zeros(0, np.uint64)]
-    sums = np.r_[np.uint64(0), np.cumsum(ta.mix(grams ^ np.uint64(0x5851F42D4C957F2D)))]
     bands = threshold.bands()
-    for i, (low, high, ranges) in enumerate(bands):
-        if low <= len(grams) <= high:
-            cuts = (np.arange(1, ranges) * ((1 << 64) // ranges)).astype(np.uint64)
-            at = np.r_[0, np.searchsorted(grams, cuts), len(grams)]
-            ends = np.minimum(at[1:], at[:-1] + KEY_GRAMS) if i == len(bands) - 1 else at[1:]
-            own = np.flatnonzero(ends > at[:-1])
-            keys.append(ta.mix(sums[ends[own]] - sums[at[own]] + (own + 1000 * i).astype(np.uint64)))
+    own_bands = [(i, *band[2:]) for i, band in enumerate(bands) if band[0] <= len(grams) <= band[1]]
+    for cut in range(max((repeats for *_, repeats in own_bands), default=0)):
+        if cut:
+            grams = np.sort(ta.mix(grams + np.uint64(cut)))
+        sums = np.r_[np.uint64(0), np.cumsum(ta.mix(grams ^ np.uint64(0x5851F42D4C957F2D)))]
+        for i, ranges, repeats in own_bands:
+            if cut < repeats:
+                limits = (np.arange(1, ranges) * ((1 << 64) // ranges)).astype(np.uint64)
+                at = np.r_[0, np.searchsorted(grams, limits), len(grams)]
+                ends = np.minimum(at[1:], at[:-1] + KEY_GRAMS) if i == len(bands) - 1 else at[1:]
+                own = np.flatnonzero(ends > at[:-1])
+                keys.append(ta.mix(sums[ends[own]] - sums[at[own]] + (own + 1000 * i).astype(np.uint64)))
     return np.concatenate(keys)
 
 

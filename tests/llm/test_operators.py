@@ -60,6 +60,14 @@ def test_similar_groups(docs, texts):
     assert jaccard_join.drop_similar(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize(("percent", "shared", "pairs"), [(80, 4, 4000), (85, 6, 10_000)])
+def test_small_similar_sets_share_a_key(percent, shared, pairs):
+    threshold, rng = jaccard_join.Threshold(percent), np.random.default_rng(7)
+    for grams in rng.integers(0, 1 << 64, (pairs, shared + 1), np.uint64):
+        one, other = (jaccard_join.block_keys(np.sort(g), threshold) for g in (grams, grams[1:]))
+        assert not set(one.tolist()).isdisjoint(other.tolist())
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (7, 7)], "a long, b long").repartition(9)
     found = {r.node: r.component for r in components.components(links).collect()}
