@@ -103,30 +103,44 @@ class _Text:
                 chosen.extend(_draw_chain(self.trie, self.pieces, here, self.key, turn, at, 1))
                 break
             a, b = self.trie.first[here : here + 2]
-            share = np.exp(self.pieces.log[a:b])
+            log = self.pieces.log[a:b].copy()
             if not chosen:
-                share[np.array(list(out)) - a] = 0
-            total = np.cumsum(share)
+                log[np.array(list(out)) - a] = -np.inf
+            total = np.cumsum(np.exp(log - log.max()))
             pick = int(np.searchsorted(total, total[-1] * _uniform(self.key, turn, at, len(chosen)).item(), "right"))
             chosen.append(a + pick)
             here = int(self.trie.before[a + pick])
         fresh, later = self._drawn(turn, self.first + own + 1)
         return np.concatenate([piece[:at], chosen, fresh]), np.concatenate([bounds[: own + 1], later + at + len(chosen)])
 
-    def _departures(self, logs: np.ndarray, fixed: int, ruled_out: float, wanted: int) -> tuple[np.ndarray, np.ndarray]:
+    def _others(self, piece: np.ndarray, out: frozenset) -> np.ndarray:
+        """Log-probability of all pieces but the chosen one at each place, and but `out` at the first."""
+        begin, end = self.trie.first[self.trie.node[piece]], self.trie.first[self.trie.node[piece] + 1]
+        starts = np.cumsum(end - begin) - (end - begin)
+        log = self.pieces.log[np.arange((end - begin).sum()) + np.repeat(begin - starts, end - begin)]
+        log[piece - begin + starts] = -np.inf
+        log[np.array(list(out), int) - begin[0]] = -np.inf
+        return np.logaddexp.reduceat(log, starts)
+
+    def _departures(self, piece: np.ndarray, logs: np.ndarray, fixed: int, out: frozenset, wanted: int) -> tuple[np.ndarray, np.ndarray]:
         """Choices from `fixed` on where other segmentations leave a sample, and the log-probability of those that do.
 
         So little probability follows the sample for long that the best
-        `wanted` lie early; later choices matter only if there are fewer.
+        `wanted` lie early; later choices matter only if there are fewer, and
+        very unlikely ones only if there are still fewer.
         """
         reached = np.cumsum(logs)
+        ruled_out = float(np.exp(self.pieces.log[list(out)]).sum()) if out else 0.0
         for end in (int(np.searchsorted(-reached, _FAR - reached[fixed], "right")), len(logs)):
             rest = -np.expm1(logs[fixed:end])
             rest[0] -= ruled_out
             open_ = np.flatnonzero(rest > 1e-6)
             if len(open_) >= wanted:
-                break
-        return open_ + fixed, (reached - logs)[fixed:end][open_] + np.log(rest[open_])
+                return open_ + fixed, (reached - logs)[fixed:end][open_] + np.log(rest[open_])
+        # Too small to be told from rounding in `rest`.
+        others = self._others(piece[fixed:], out)
+        open_ = np.flatnonzero(others > -np.inf)
+        return open_ + fixed, (reached - logs)[fixed:][open_] + others[open_]
 
     def samples(self, k: int) -> tuple[list[tuple], float]:
         """Up to k distinct (choices, log-probability), best first, and the next perturbed score."""
@@ -137,7 +151,7 @@ class _Text:
             logs = self.pieces.log[piece]
             found.append((sample, float(logs.sum())))
             wanted = k + 1 - len(found)
-            places, mass = self._departures(logs, fixed, float(np.exp(self.pieces.log[list(out)]).sum()) if out else 0.0, wanted)
+            places, mass = self._departures(piece, logs, fixed, out, wanted)
             noise = -np.log(_uniform(self.key, len(found), places))
             with np.errstate(over="ignore"):
                 bounded = -np.log(math.exp(-top) + np.exp(np.minimum(-mass, 700)) * noise)
@@ -178,9 +192,9 @@ def encode(docs: DataFrame, vocabulary: str, samples: int = 2, seed: int = 0, wi
     segmentation among all of the text) and log_inclusion (the log-probability
     that a sample of this size holds it, given the noise of the others; 0 if
     all segmentations are in the sample). Departures from a drawn segmentation
-    that have less than a millionth of the probability at that place are not
-    sampled after it. A text with fewer segmentations gives
-    fewer rows; null and empty texts give one row without tokens. The sample
+    that have less than a millionth of the probability at that place are
+    sampled after it only where too few others exist. A text with fewer
+    segmentations gives fewer rows; null and empty texts give one row without tokens. The sample
     depends on the seed, doc_id and text only, so repeated rows give repeated
     results. An empty table gives an empty result. `vocabulary` is the path of
     a SentencePiece model that every executor can read. `with_text` adds the

@@ -163,6 +163,16 @@ def test_token_counts_are_minimal_cost(spark, docs, texts):
     assert found == [(i, t.count(" ") + 1, tokens(t.encode())) for i, t in enumerate(UNSPACED)]
 
 
+def test_unlikely_encodings_fill_the_sample(spark):
+    pieces = [p for p in unigram.load(vocabulary_path()).pieces if p]
+    words = ["of", "in", "to", "the", "a"]
+    ways = [len(set(segmentations(w.encode(), {p for p in pieces if p in w.encode()}))) for w in words]
+    table = spark.createDataFrame(list(enumerate([*words, "東京"])), "doc_id long, text string")
+    sample = sampled_encoding.encode(table, vocabulary_path(), samples=4).collect()
+    distinct = [len({tuple(r.ids) for r in sample if r.doc_id == i}) for i in range(len(words) + 1)]
+    assert distinct == [*(min(4, n) for n in ways), 4] and len(sample) == sum(distinct)
+
+
 def test_long_words_are_sampled_whole():
     """Every token ends a sampled segmentation's prefix as often as among all segmentations."""
     vocabulary, word = unigram.load(vocabulary_path()), b"internationalinformation" * 4
