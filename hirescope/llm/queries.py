@@ -18,10 +18,12 @@ from hirescope.llm import (
     language,
     quality,
     repeated_text,
+    resampling,
     sampled_encoding,
     token_count,
     toxicity,
     training,
+    url_filter,
     warc,
 )
 from hirescope.session import scratch_path
@@ -32,6 +34,16 @@ def vocabulary_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+# Exceptions that come before what hosts are known for.
+PAGE_RULES = (
+    url_filter.Rule("allow", "org"),
+    url_filter.Rule("block", "example.org", "/es/"),
+    url_filter.Rule("block", "example.org", "/en/1"),
+    url_filter.Rule("allow", "com", "/fr/"),
+    url_filter.Rule("block", "com", "/de/"),
+)
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
@@ -96,3 +108,14 @@ def sampled_encodings(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What every document loses when strings of 200 bytes that occur twice are removed."""
     return repeated_text.repeated_bytes(_table(spark, folder, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents of 20 words or more, drawn for being like the benchmark's texts."""
+    drawn = resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's url is allowed, by rule or by what the rules say of its host's other pages."""
+    return url_filter.judge_pages(_table(spark, folder, "pages"), PAGE_RULES)
