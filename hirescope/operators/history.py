@@ -7,12 +7,15 @@ id, whose groups are bounded by the number of slots.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirescope.functions.dates import BUSINESS_TZ, iso_to_date, snapshot_date
 from hirescope.operators.collection import counted_attempts
 from hirescope.session import checkpoint_root
+from hirescope.sources.keyed_table import KeyedTable
 
 TRACKED = ["title", "keyword", "salary_name", "close_type_name", "expiration_date"]
 
@@ -87,84 +90,125 @@ def posting_lifecycle(lake: DataFrame) -> DataFrame:
 
 
 CURRENT_COLUMNS = ["title", "company_name", "read_cnt", "apply_cnt", "expiration_date"]
+CURRENT_DDL = (
+    "id string, last_seen timestamp, response_id bigint, item_no int, title string, company_name string, "
+    "read_cnt bigint, apply_cnt bigint, expiration_date string, last_day date"
+)
 
 
-def slot_states(lake: DataFrame) -> DataFrame:
-    """One row per (id, slot): the posting as last delivered in that slot."""
-    per_slot = _with_id(lake).groupBy("id", "run_ts").agg(
-        _latest_delivery(["response_id", "item_no", *CURRENT_COLUMNS]).alias("s")
-    )
-    return per_slot.select("id", F.col("run_ts").alias("last_seen"), "s.*")
+def _first_day(spark: SparkSession, slots: list[dt.datetime], tz: str) -> dt.date:
+    return spark.createDataFrame([(min(slots),)], "run_ts timestamp").select(snapshot_date(F.col("run_ts"), tz)).first()[0]
 
 
-def merge_current(state: DataFrame | None, slot_rows: DataFrame) -> DataFrame:
-    """Upsert slot states into the current-state table (one row per id).
+def _newest_states(rows: DataFrame, tz: str = BUSINESS_TZ) -> DataFrame:
+    """The newest of each posting's rows (last_seen, response_id, item_no, values)."""
+    order = ["last_seen", "response_id", "item_no"]
+    best = rows.groupBy("id").agg(F.max_by(F.struct(*order, *CURRENT_COLUMNS), F.struct(*order)).alias("s"))
+    return best.select("id", "s.*", snapshot_date(F.col("s.last_seen"), tz).alias("last_day"))
 
-    The newest (slot, response_id, item_no) wins, so merging is
-    commutative and idempotent: applying slots twice or out of order gives
-    the same table.
-    """
-    incoming = slot_states(slot_rows)
-    merged = incoming if state is None else state.unionByName(incoming)
-    keep = ["last_seen", "response_id", "item_no", *CURRENT_COLUMNS]
-    best = merged.groupBy("id").agg(
-        F.max_by(F.struct(*keep), F.struct("last_seen", "response_id", "item_no")).alias("s")
-    )
-    return best.select("id", "s.*")
+
+def _states(lake: DataFrame) -> DataFrame:
+    return _with_id(lake).select("id", F.col("run_ts").alias("last_seen"), "response_id", "item_no", *CURRENT_COLUMNS)
 
 
-def current_postings(state: DataFrame, newest_slot) -> DataFrame:
-    """The current-state table with `is_open`: last seen in the newest slot.
+def current_table(spark: SparkSession, root: str) -> KeyedTable:
+    """A stored table with one row per posting ever seen: its values in its last slot."""
+    return KeyedTable(spark, root, "id", "last_day", CURRENT_DDL)
 
-    `newest_slot` is the greatest slot time of the processed snapshots.
+
+def merge_current(table: KeyedTable, lake: DataFrame, slots: list[dt.datetime], tz: str = BUSINESS_TZ) -> None:
+    """Upsert the postings of the given slots of the lake into the current state.
+
+    What the table had from an earlier version of these slots is replaced. A
+    posting that a rerun no longer delivers goes back to the newest other slot
+    that has it, or leaves the table. Slots may come late, twice or out of
+    order: the table depends only on the lake.
     """
-    newest = newest_slot
+    incoming = _newest_states(_states(lake.where(F.col("run_ts").isin(slots))), tz).drop("last_day")
+    replaced = F.col("last_seen").isin(slots)
+    before = table.read(since=_first_day(table.spark, slots, tz)).where(replaced)
+
+    def rebuild(old: DataFrame) -> DataFrame:
+        rows = old.where(~replaced).drop("last_day").unionByName(incoming)
+        gone = old.where(replaced).join(incoming, ["id", "last_seen"], "left_anti").select("id")
+        if not gone.isEmpty():
+            others = lake.where(~F.col("run_ts").isin(slots) & (F.col("run_ts") < F.lit(max(slots))))
+            rows = rows.unionByName(_states(others.join(gone, "id", "left_semi")))
+        return _newest_states(rows, tz)
+
+    table.merge(before.select("id").unionByName(incoming.select("id")), rebuild)
+
+
+def current_postings(state: DataFrame, newest_slot: dt.datetime | None) -> DataFrame:
+    """The current state with `is_open`: last seen in the newest slot of the lake."""
     return state.select(
         "id",
         "last_seen",
-        F.coalesce(F.col("last_seen") == F.lit(newest), F.lit(False)).alias("is_open"),
+        F.coalesce(F.col("last_seen") == F.lit(newest_slot), F.lit(False)).alias("is_open"),
         *CURRENT_COLUMNS,
     )
 
 
+HISTORY_COLUMNS = ["id", "version", "valid_from", "valid_to", "is_current", *TRACKED]
+HISTORY_DDL = (
+    "id string, version int, valid_from timestamp, valid_to timestamp, is_current boolean, "
+    + "".join(f"{name} string, " for name in TRACKED)
+    + "slots array<timestamp>, last_day date"
+)
+
+
 def observations(lake: DataFrame) -> DataFrame:
     """Tracked values per (id, slot), from the slot's last delivery of the posting."""
     per_slot = _with_id(lake).groupBy("id", "run_ts").agg(_latest_delivery(TRACKED).alias("v"))
     return per_slot.select("id", "run_ts", "v.*")
 
 
-def posting_history(observed: DataFrame) -> DataFrame:
-    """Versioned (SCD type 2) history from per-slot observations.
+def posting_history(observed: DataFrame, tz: str = BUSINESS_TZ) -> DataFrame:
+    """Versioned (SCD type 2) history from observations per (id, slot).
 
     A version starts at a posting's first slot and whenever its tracked values
-    differ, NULL-safely, from the previous slot it appeared in. Because the
-    history is derived from observations keyed by (id, slot), merging a slot
-    again changes nothing and a late, earlier slot lands in time order.
+    differ, NULL-safely, from the previous slot it appeared in. `slots` lists
+    the slots that showed a version, so that the observations can be restored;
+    `last_day` is the day of the posting's last slot.
     """
     by_time = Window.partitionBy("id").orderBy("run_ts")
-    same_as_prev = F.lit(True)
-    for name in TRACKED:
-        same_as_prev = same_as_prev & F.lag(F.col(name)).over(by_time).eqNullSafe(F.col(name))
-    starts = observed.withColumn(
-        "starts", F.lag("run_ts").over(by_time).isNull() | ~F.coalesce(same_as_prev, F.lit(False))
-    ).where("starts")
-    versions = Window.partitionBy("id").orderBy("run_ts")
-    return starts.select(
-        "id",
-        F.row_number().over(versions).cast("int").alias("version"),
-        F.col("run_ts").alias("valid_from"),
-        F.lead("run_ts").over(versions).alias("valid_to"),
-        F.lead("run_ts").over(versions).isNull().alias("is_current"),
-        *TRACKED,
+    values = F.struct(*TRACKED)
+    changed = ~F.lag(values).over(by_time).eqNullSafe(values)
+    numbered = observed.withColumn("changed", changed.cast("int")).withColumn("version", F.sum("changed").over(by_time).cast("int"))
+    versions = numbered.groupBy("id", "version").agg(
+        F.min("run_ts").alias("valid_from"), F.min_by(values, "run_ts").alias("v"), F.array_sort(F.collect_list("run_ts")).alias("slots")
+    )
+    order = Window.partitionBy("id").orderBy("version")
+    valid_to = F.lead("valid_from").over(order)
+    last = F.max(F.array_max("slots")).over(Window.partitionBy("id"))
+    return versions.select(
+        "id", "version", "valid_from", valid_to.alias("valid_to"), valid_to.isNull().alias("is_current"), "v.*", "slots",
+        snapshot_date(last, tz).alias("last_day"),
     )
 
 
-def merge_observations(log: DataFrame | None, slot_rows: DataFrame) -> DataFrame:
-    """Add a slot's observations to the log, keyed by (id, slot); replays are no-ops."""
-    incoming = observations(slot_rows)
-    if log is None:
-        return incoming
-    return log.unionByName(incoming).dropDuplicates(["id", "run_ts"])
+def history_table(spark: SparkSession, root: str) -> KeyedTable:
+    """A stored table of posting versions."""
+    return KeyedTable(spark, root, "id", "last_day", HISTORY_DDL)
+
+
+def merge_history(table: KeyedTable, lake: DataFrame, slots: list[dt.datetime], tz: str = BUSINESS_TZ) -> None:
+    """Merge the given slots of the lake into the stored history.
+
+    Changed versions are closed and new ones inserted, wherever in time the
+    slots belong. All that the history had from an earlier version of these
+    slots is replaced, so a repeated slot changes nothing and a rerun may also
+    change or drop postings.
+    """
+    incoming = observations(lake.where(F.col("run_ts").isin(slots)))
+    said = F.arrays_overlap("slots", F.array(*map(F.lit, slots)))
+    before = table.read(since=_first_day(table.spark, slots, tz)).where(said)
+
+    def rebuild(old: DataFrame) -> DataFrame:
+        others = old.select("id", F.explode("slots").alias("run_ts"), *TRACKED).where(~F.col("run_ts").isin(slots))
+        return posting_history(others.unionByName(incoming), tz)
+
+    table.merge(before.select("id").unionByName(incoming.select("id")), rebuild)
 
 
 def slot_changes(lake: DataFrame, responses: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ session's `spark.checkpoint.dir` and return what they published, read back.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ from hirescope.plans import jobs
 from hirescope.schemas import LAKE_COLUMNS
 from hirescope.session import checkpoint_root, scratch_path
 from hirescope.sources import raw_json, tables
+from hirescope.sources.keyed_table import KeyedTable
 
 
 def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -418,20 +420,32 @@ def slot_changes(spark: SparkSession, root: str) -> DataFrame:
     return history.slot_changes(lake.lake_rows(responses, items), responses)
 
 
+def _merge_slots(spark: SparkSession, root: str, table: KeyedTable, merge: Callable[..., None]) -> DataFrame:
+    """Publish the lake and merge it into a stored table; returns the lake.
+
+    All days but the newest are merged at once, as a first load; then come the
+    newest day's slots, one by one, as they arrive in daily use.
+    """
+    lake_root = scratch_path(spark, "lake")
+    jobs.run_lake_job(*_inputs(spark, root), lake_root)
+    published = jobs.read_lake(spark, lake_root)
+    slots = published.select("snapshot_date", "run_ts").distinct().orderBy("run_ts").collect()
+    loaded = [s.run_ts for s in slots if s.snapshot_date < slots[-1].snapshot_date]
+    for batch in [loaded, *([s.run_ts] for s in slots[len(loaded) :])]:
+        if batch:
+            merge(table, published, batch)
+    return published
+
+
 def current_postings_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert all slots into a current-state table, publish it and return it."""
-    rows = lake.lake_rows(*_inputs(spark, root))
-    out = scratch_path(spark, "current")
-    history.merge_current(None, rows).write.mode("overwrite").parquet(out)
-    newest = rows.agg(F.max("run_ts")).first()[0]
-    return history.current_postings(spark.read.parquet(out), newest)
+    """Upsert slot after slot into a stored table with one row per posting, and return it."""
+    table = history.current_table(spark, scratch_path(spark, "current"))
+    published = _merge_slots(spark, root, table, history.merge_current)
+    return history.current_postings(table.read(), published.agg(F.max("run_ts")).first()[0])
 
 
 def posting_history_scd2(spark: SparkSession, root: str) -> DataFrame:
-    """Merge all slots into the observation log, publish the history and return it."""
-    rows = lake.lake_rows(*_inputs(spark, root))
-    log_path, out = scratch_path(spark, "observations"), scratch_path(spark, "history")
-    history.merge_observations(None, rows).write.mode("overwrite").parquet(log_path)
-    history.posting_history(spark.read.parquet(log_path)).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
-
+    """Merge slot after slot into a stored table of posting versions, and return it."""
+    table = history.history_table(spark, scratch_path(spark, "history"))
+    _merge_slots(spark, root, table, history.merge_history)
+    return table.read().select(*history.HISTORY_COLUMNS)
