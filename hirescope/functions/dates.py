@@ -46,6 +46,12 @@ def snapshot_hour(run_ts: Column, tz: str = BUSINESS_TZ) -> Column:
     return F.hour(local_wallclock(run_ts, tz)).cast("int")
 
 
+def slot_instant(day: Column, hour: Column, tz: str = BUSINESS_TZ) -> Column:
+    """The instant at which a slot's local day and hour begin."""
+    zero = F.lit(0)
+    return F.make_timestamp(F.year(day), F.month(day), F.dayofmonth(day), hour, zero, zero, F.lit(tz))
+
+
 def epoch_to_iso(text: Column, tz: str = BUSINESS_TZ) -> Column:
     """Epoch-seconds text to `yyyy-MM-ddTHH:mm:ss+HH:MM` local time in `tz`.
 

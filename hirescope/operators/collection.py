@@ -11,7 +11,7 @@ hundredth of the item volume, and they are grouped by slot-level keys.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirescope.functions.dates import BUSINESS_TZ, snapshot_date, snapshot_hour
@@ -185,6 +185,46 @@ def late_responses(responses: DataFrame, limit_seconds: int = 7200) -> DataFrame
     )
 
 
+def damaged_runs(responses: DataFrame) -> DataFrame:
+    """Runs (run_ts, shard) whose counted attempt has a response that failed."""
+    failed = responses.where(F.col("status") != 200).select(*ATTEMPT_KEY)
+    return counted_attempts(responses).join(failed, ATTEMPT_KEY, "left_semi").select("run_ts", "shard")
+
+
+def lost_postings(rows: DataFrame, damaged: DataFrame) -> DataFrame:
+    """Postings that a damaged run lacks though its shard showed them before and after.
+
+    Returns (run_ts, shard, id, source_run_ts) with the last run before that
+    delivered the posting. `rows` are lake rows. Each pause between two
+    deliveries is compared with the shard's damaged runs, whose number the
+    calendar bounds; so is a posting's number of runs.
+    """
+    delivered = rows.where("id IS NOT NULL").select("run_ts", "shard", "id").distinct()
+    next_run = F.lead("run_ts").over(Window.partitionBy("shard", "id").orderBy("run_ts"))
+    pauses = delivered.withColumn("next_run", next_run).where(F.col("next_run").isNotNull())
+    per_shard = damaged.groupBy("shard").agg(F.collect_set("run_ts").alias("damaged"))
+    within = F.filter("damaged", lambda run: (run > F.col("run_ts")) & (run < F.col("next_run")))
+    return pauses.join(per_shard, "shard").select(
+        F.explode(within).alias("run_ts"), "shard", "id", F.col("run_ts").alias("source_run_ts")
+    )
+
+
+def complete_snapshots(rows: DataFrame, damaged: DataFrame, tz: str = BUSINESS_TZ) -> DataFrame:
+    """Lake rows with id, and what damaged runs lost, with its values from the last run before.
+
+    Added columns: `recovered`, and `source_run_ts` with the run that a row's values come from.
+    """
+    lost = lost_postings(rows, damaged).withColumnRenamed("run_ts", "lost_run_ts")
+    known = rows.where("id IS NOT NULL").withColumn("source_run_ts", F.col("run_ts"))
+    # A posting delivered twice in that run comes back once, as delivered last.
+    last = F.max_by(F.struct(*known.columns), F.struct("response_id", "item_no")).alias("row")
+    source = known.join(lost.select("source_run_ts", "shard", "id").distinct(), ["source_run_ts", "shard", "id"], "left_semi")
+    source = source.groupBy("source_run_ts", "shard", "id").agg(last)
+    added = lost.join(source, ["source_run_ts", "shard", "id"]).select("row.*", "lost_run_ts")
+    added = with_slot(added.withColumn("run_ts", F.col("lost_run_ts")), tz).select(*known.columns)
+    return known.withColumn("recovered", F.lit(False)).unionByName(added.withColumn("recovered", F.lit(True)))
+
+
 def duplicate_deliveries(responses: DataFrame, items: DataFrame, tz: str = BUSINESS_TZ) -> DataFrame:
     """Postings delivered by two or more items of one counted run.
 

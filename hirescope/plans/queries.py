@@ -27,7 +27,7 @@ from hirescope.operators import (
     trends,
 )
 from hirescope.plans import jobs
-from hirescope.schemas import LAKE_COLUMNS
+from hirescope.schemas import LAKE_COLUMNS, SLOT_COLUMNS
 from hirescope.session import checkpoint_root, scratch_path
 from hirescope.sources import raw_json, tables
 from hirescope.sources.keyed_table import KeyedTable
@@ -153,6 +153,42 @@ def land_raw_snapshots(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def raw_to_lake_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Run the lake job from landed raw files alone, and fail unless it gives the published lake."""
+    raw_root, lake_root = scratch_path(spark, "raw"), scratch_path(spark, "lake-from-raw")
+    raw_json.write_raw_snapshots(raw_json.raw_envelopes(*_inputs(spark, root)), raw_root)
+    columns = [*SLOT_COLUMNS, *LAKE_COLUMNS]
+    rebuilt = raw_json.lake_rows_from_envelopes(raw_json.read_raw_json(spark, raw_root)).select(*columns)
+    rebuilt.write.partitionBy(*SLOT_COLUMNS).parquet(lake_root)
+    rebuilt = spark.read.schema(rebuilt.schema).parquet(lake_root).select(*columns)
+    difference = raw_json.differing_rows(rebuilt, build_lake(spark, root).select(*columns)).first()
+    if difference:
+        raise ValueError(f"the lake rebuilt from raw files differs: {difference}")
+    return rebuilt
+
+
+def complete_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Store snapshots completed with what failed requests lost; list their postings and where they come from."""
+    responses, items = _inputs(spark, root)
+    rows = _written_once(spark, lake.lake_rows(responses, items), "lake-rows")
+    out = scratch_path(spark, "complete-lake")
+    completed = collection.complete_snapshots(rows, collection.damaged_runs(responses))
+    spread = completed.repartition(*SLOT_COLUMNS, F.pmod(F.xxhash64("id"), F.lit(16)))
+    spread.write.partitionBy(*SLOT_COLUMNS).parquet(out)
+    return spark.read.schema(completed.schema).parquet(out).select("run_ts", "shard", "id", "recovered", "source_run_ts").distinct()
+
+
+def build_mart_by_arrival(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the mart from each day's snapshot that landed last, kept in dated folders."""
+    responses, items = _inputs(spark, root)
+    mart_root = scratch_path(spark, "mart-by-arrival")
+    rows = _written_once(spark, lake.lake_rows(responses, items), "lake-rows")
+    days = [r.snapshot_date for r in collection.select_daily_snapshots(responses).collect()]
+    folders = jobs.write_day_folders(rows, days, scratch_path(spark, "day-folders"))
+    jobs.run_mart_job_by_arrival(spark, responses, folders, mart_root)
+    return jobs.read_mart(spark, mart_root)
+
+
 # Dashboard reports, one answer per mart day
 
 

@@ -691,3 +691,30 @@ SELECT c.run_ts, c.shard, CAST(make_timestamp(epoch_us(c.run_ts) + 32400000000)
   c.attempt, coalesce(p.responses, 0) AS responses, coalesce(i.items, 0) AS items, f.total
 FROM counted c LEFT JOIN per p USING (run_ts, shard) LEFT JOIN its i USING (run_ts, shard)
 LEFT JOIN first_total f USING (run_ts, shard)""")
+
+LAKE_WITHOUT_IDS_SQL = with_base("""
+SELECT snapshot_date, snapshot_hour, * EXCLUDE (snapshot_date, snapshot_hour, run_ts, shard, response_id, item_no) FROM lake""")
+
+COMPLETE_SNAPSHOTS_SQL = with_base("""
+, delivered AS (
+  SELECT DISTINCT run_ts, shard, id FROM lake WHERE id IS NOT NULL
+), damaged AS (
+  SELECT DISTINCT run_ts, shard FROM counted JOIN api_responses r USING (run_ts, shard, attempt) WHERE r.status <> 200
+)
+SELECT run_ts, shard, id, false AS recovered, run_ts AS source_run_ts FROM delivered
+UNION ALL
+SELECT d.run_ts, d.shard, p.id, true, max(p.run_ts) FILTER (p.run_ts < d.run_ts)
+FROM damaged d JOIN delivered p USING (shard)
+GROUP BY d.run_ts, d.shard, p.id
+HAVING bool_or(p.run_ts < d.run_ts) AND bool_or(p.run_ts > d.run_ts) AND NOT bool_or(p.run_ts = d.run_ts)""")
+
+# The mart with each day's slot chosen by arrival instead of by time.
+MART_BY_ARRIVAL_SQL = MART_SQL.replace("""
+  SELECT snapshot_date, max(run_ts) AS run_ts
+  FROM (SELECT DISTINCT run_ts,""", """
+  SELECT snapshot_date, arg_max(run_ts, (landed_at, run_ts)) AS run_ts
+  FROM (SELECT run_ts, landed_at,""").replace("""AS snapshot_date FROM counted)
+  GROUP BY snapshot_date""", """AS snapshot_date
+        FROM (SELECT run_ts, max(received_at) AS landed_at
+              FROM api_responses JOIN counted USING (run_ts, shard, attempt) GROUP BY run_ts))
+  GROUP BY snapshot_date""")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirescope.functions.dates import BUSINESS_TZ, date_from_path
+from hirescope.functions.dates import BUSINESS_TZ, date_from_path, slot_instant
 from hirescope.operators.collection import counted_responses, distinct_items, whole_number
 from hirescope.operators.lake import flatten_postings, it_condition
 from hirescope.schemas import ENVELOPE_DDL
@@ -158,3 +158,30 @@ def read_dated_envelopes(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_path").alias("file_path"),
         date_from_path(F.col("_metadata.file_path")).alias("snapshot_date"),
     )
+
+
+def read_run_documents(spark: SparkSession, path: str, tz: str = BUSINESS_TZ) -> DataFrame:
+    """Read runs stored as one pretty-printed document each, like /YYYY/MM/DD/jobs_10h.json.
+
+    A document holds the postings of all its run's responses. Its slot comes
+    from the folder and the hour in the file's name; a file without them fails
+    the read.
+    """
+    rows = spark.read.schema(ENVELOPE_DDL).option("multiLine", True).json(path)
+    file = F.col("_metadata.file_path")
+    hour = F.regexp_extract(file, r"_([0-9]{2})h\.json$", 1)
+    unnamed = F.raise_error(F.concat(F.lit("no hour such as _10h.json in file name: "), file)).cast("int")
+    slots = rows.select("jobs", date_from_path(file).alias("snapshot_date"), F.when(hour != "", hour.cast("int")).otherwise(unnamed).alias("snapshot_hour"))
+    return slots.select(
+        "*", slot_instant(F.col("snapshot_date"), F.col("snapshot_hour"), tz).alias("run_ts"),
+        F.lit(None).cast("int").alias("shard"), F.lit(None).cast("bigint").alias("response_id"),
+    )
+
+
+def differing_rows(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Rows that the two tables don't hold equally often, with `surplus`: how much oftener `left` does.
+
+    Both sides are counted in one aggregation, so a row that is repeated very often is no burden.
+    """
+    both = left.withColumn("surplus", F.lit(1)).unionByName(right.withColumn("surplus", F.lit(-1)))
+    return both.groupBy(*left.columns).agg(F.sum("surplus").alias("surplus")).where("surplus != 0")

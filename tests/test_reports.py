@@ -16,7 +16,10 @@ CASES = {
     "build_lake": sql.LAKE_SQL,
     "build_mart": sql.MART_SQL,
     "backfill_mart_days": sql.BACKFILL_MART_DAYS_SQL,
+    "build_mart_by_arrival": sql.MART_BY_ARRIVAL_SQL,
     "land_raw_snapshots": sql.RAW_SNAPSHOTS_SQL,
+    "raw_to_lake_round_trip": sql.LAKE_WITHOUT_IDS_SQL,
+    "complete_snapshots": sql.COMPLETE_SNAPSHOTS_SQL,
     "top_viewed": sql.TOP_VIEWED_SQL,
     "top_applied": sql.TOP_APPLIED_SQL,
     "newest_postings": sql.NEWEST_POSTINGS_SQL,
