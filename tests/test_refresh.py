@@ -1,22 +1,34 @@
-"""The incremental refresh between batches and after a restart."""
+"""The incremental refresh between batches, after a restart and after a replay."""
 
+import datetime as dt
+from collections import Counter
+
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from hirescope.operators import mart
+from hirescope.operators import lake, mart
 from hirescope.plans import jobs
 from hirescope.sources import tables
 from hirescope.streaming import refresh
 from tests.support import data_dir, spark_rows
 
 
-def test_days_keep_their_rows_between_batches(spark, scratch):
+@pytest.fixture(scope="module")
+def collected(spark):
+    """Two days of responses and items, stored so that each landing reads little."""
     responses, items = (read(spark, data_dir("sf0.001")) for read in (tables.read_responses, tables.read_feed_items))
+    responses = responses.where(F.to_date("run_ts").isin(dt.date(2025, 3, 3), dt.date(2025, 3, 4))).cache()
+    items = items.join(responses.select("response_id"), "response_id", "left_semi").select(*items.columns).cache()
+    return responses, items
+
+
+def test_days_keep_their_rows_between_batches(spark, scratch, collected):
     day = F.to_date("run_ts") == F.lit("2025-03-03").cast("date")
-    responses = responses.where(day).cache()
-    items = items.join(responses.select("response_id"), "response_id", "left_semi").select(*items.columns)
+    responses = collected[0].where(day)
+    items = collected[1].join(responses.select("response_id"), "response_id", "left_semi").select(*collected[1].columns)
     landing = refresh.Landing(f"{scratch}/responses", f"{scratch}/items")
-    items.coalesce(1).write.parquet(landing.items)
-    responses.repartitionByRange(3, "run_ts").write.parquet(landing.responses)
+    landing.append(responses.repartitionByRange(3, "run_ts"), items.coalesce(1))
     lake_root, mart_root, sizes = f"{scratch}/lake", f"{scratch}/mart", []
 
     def measure(touched):
@@ -27,3 +39,43 @@ def test_days_keep_their_rows_between_batches(spark, scratch):
         refresh.run_refresh(spark, landing, f"{scratch}/progress", handlers, max_files_per_trigger=1)
     assert len(sizes) >= 3 and all(sizes)
     assert spark_rows(jobs.read_mart(spark, mart_root)) == spark_rows(mart.build_mart(responses, items))
+
+
+def test_each_posting_is_emitted_once(spark, scratch, collected):
+    responses, items = collected
+    landing = refresh.Landing(f"{scratch}/responses", f"{scratch}/items")
+    emitted, read, faults = f"{scratch}/emitted", [], []
+
+    def note(touched):
+        read.append(touched)
+        if faults:
+            raise RuntimeError(faults.pop())
+
+    def emissions():
+        refresh.emit_once(spark, f"{scratch}/seen", refresh.FIRST_SEEN_DDL, ["id"], emitted, f"{scratch}/emitting")
+        return spark.read.parquet(emitted).collect()
+
+    def run():
+        refresh.run_refresh(spark, landing, f"{scratch}/progress", [refresh.FirstSeen(f"{scratch}/seen"), note])
+        return emissions()
+
+    slots = sorted(r.run_ts for r in responses.select("run_ts").distinct().collect())
+    early, late = (responses.where(F.col("run_ts").isin(s)) for s in (slots[:6], slots[6:]))
+    landing.append(early, items)
+    first = run()
+    landing.append(late, items)
+    # The second batch fails after it has stored what it saw, so the next run processes it again.
+    faults.append("made up for the test")
+    with pytest.raises(StreamingQueryException, match="made up"):
+        run()
+    everything = emissions()
+    assert len(run()) == len(everything) and [t.batch_id for t in read] == [0, 1, 1]
+    assert {tuple(r) for r in first} <= {tuple(r) for r in everything}
+    # The second batch reads only the second day, and a run without new files emits nothing.
+    assert read[-1].day_responses.agg(F.min(F.to_date("run_ts"))).first()[0] == dt.date(2025, 3, 4)
+    assert len(run()) == len(everything) and len(read) == 3
+
+    rows = lake.lake_rows(responses, items).where("id IS NOT NULL")
+    wanted = {r.id: r.first for r in rows.groupBy("id").agg(F.min("run_ts").alias("first")).collect()}
+    assert Counter(r.id for r in everything) == Counter(wanted.keys())
+    assert {r.id: r.run_ts for r in everything} == wanted
