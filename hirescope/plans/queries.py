@@ -24,6 +24,7 @@ from hirescope.operators import (
     profiles,
     quality,
     recommend,
+    resumes,
     trends,
 )
 from hirescope.plans import jobs
@@ -374,6 +375,13 @@ def tfidf_skill_match(spark: SparkSession, root: str) -> DataFrame:
     return recommend.tfidf_skill_match(_latest(spark, root), tables.read_profiles(spark, root))
 
 
+def resume_matching(spark: SparkSession, root: str) -> DataFrame:
+    """The ten current postings that best fit each user's resume and skill history."""
+    latest, users = _latest_and_users(spark, root)
+    texts, used = tables.read_resumes(spark, root), tables.read_skill_history(spark, root)
+    return resumes.match_resumes(latest, users, texts, used, tables.read_benefit_terms(spark, root))
+
+
 def title_skill_search(spark: SparkSession, root: str) -> DataFrame:
     return recommend.title_skill_search(_latest(spark, root), tables.read_profiles(spark, root))
 

@@ -34,6 +34,8 @@ PROFILES_DDL = (
     "user_id bigint, job_name string, region string, education string, experience string, "
     "skills string"
 )
+RESUMES_DDL = "user_id bigint, body string"
+SKILL_HISTORY_DDL = "entry_id bigint, user_id bigint, skill string, months int"
 BENEFIT_TERMS_DDL = "keyword string, category string"
 TEXT_VECTORS_DDL = "text string, embedding array<float>"
 

@@ -29,3 +29,11 @@ def read_benefit_terms(spark: SparkSession, root: str) -> DataFrame:
 
 def read_text_vectors(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "text_vectors", schemas.TEXT_VECTORS_DDL)
+
+
+def read_resumes(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "resumes", schemas.RESUMES_DDL)
+
+
+def read_skill_history(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "skill_history", schemas.SKILL_HISTORY_DDL)
