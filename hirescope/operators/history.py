@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from hirescope.functions.dates import BUSINESS_TZ, iso_to_date, snapshot_date
 from hirescope.operators.collection import counted_attempts
-from hirescope.session import checkpoint_root
 from hirescope.sources.keyed_table import KeyedTable
 
 TRACKED = ["title", "keyword", "salary_name", "close_type_name", "expiration_date"]
@@ -245,76 +244,3 @@ def slot_changes(lake: DataFrame, responses: DataFrame) -> DataFrame:
             .alias("removed"),
         )
     )
-
-
-def company_entities(responses: DataFrame, items: DataFrame, checkpoint_every: int = 4) -> DataFrame:
-    """Resolve company name spellings into companies through shared company pages.
-
-    Names and pages (hrefs) that occur on the same item are linked; a
-    company is a connected group. Labels (the least href of the group)
-    propagate by alternating min-label joins until nothing changes; lineage
-    is cut with `checkpoint()` every few rounds so long chains stay cheap.
-    Groups without any href keep a NULL entity.
-    """
-    checkpoint_root(items.sparkSession)
-    ok = responses.where(F.col("status") == 200).select("response_id")
-    delivered = items.join(ok, "response_id", "left_semi").dropDuplicates(["response_id", "item_no"])
-    facts = delivered.select(
-        "id",
-        F.col("company.detail.name").alias("name"),
-        F.col("company.detail.href").alias("href"),
-    )
-    edges = facts.where(F.col("name").isNotNull() & F.col("href").isNotNull()).select("name", "href").distinct()
-    edges = edges.checkpoint()
-    labels = edges.groupBy("name").agg(F.min("href").alias("label"))
-    round_no = 0
-    while True:
-        round_no += 1
-        href_labels = edges.join(labels, "name").groupBy("href").agg(F.min("label").alias("label"))
-        new_labels = edges.join(href_labels, "href").groupBy("name").agg(F.min("label").alias("label"))
-        if round_no % checkpoint_every == 0:
-            new_labels = new_labels.checkpoint()
-        changed = (
-            new_labels.alias("n")
-            .join(labels.alias("o"), "name")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = new_labels
-        if changed == 0:
-            break
-    labels = labels.checkpoint()
-    href_labels = edges.join(labels, "name").groupBy("href").agg(F.min("label").alias("label"))
-    names = facts.where(F.col("name").isNotNull()).select("name").distinct()
-    name_entity = names.join(labels, "name", "left")
-    # Every item maps to its group through its name or, failing that, its href.
-    item_groups = (
-        facts.where(F.col("id").isNotNull())
-        .join(labels.withColumnRenamed("label", "by_name"), "name", "left")
-        .join(href_labels.withColumnRenamed("label", "by_href"), "href", "left")
-        .select(
-            "id",
-            F.coalesce("by_name", "by_href").alias("label"),
-            F.col("name").alias("lone_name"),
-        )
-    )
-    group_key = F.when(F.col("label").isNotNull(), F.concat(F.lit("h:"), F.col("label"))).otherwise(
-        F.concat(F.lit("n:"), F.col("lone_name"))
-    )
-    group_postings = (
-        item_groups.where(F.col("label").isNotNull() | F.col("lone_name").isNotNull())
-        .select(group_key.alias("group_key"), "id")
-        .groupBy("group_key")
-        .agg(F.count_distinct("id").alias("entity_postings"))
-    )
-    named = name_entity.select(
-        F.col("name").alias("company_name"),
-        F.col("label").alias("entity"),
-        F.when(F.col("label").isNotNull(), F.concat(F.lit("h:"), F.col("label")))
-        .otherwise(F.concat(F.lit("n:"), F.col("name")))
-        .alias("group_key"),
-    )
-    return named.join(group_postings, "group_key", "left").select(
-        "company_name", "entity", F.coalesce("entity_postings", F.lit(0)).alias("entity_postings")
-    )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from hirescope.operators import (
     collection,
+    companies,
     dashboard,
     history,
     lake,
@@ -29,7 +30,7 @@ from hirescope.operators import (
 )
 from hirescope.plans import jobs
 from hirescope.schemas import LAKE_COLUMNS, SLOT_COLUMNS
-from hirescope.session import checkpoint_root, scratch_path
+from hirescope.session import scratch_path
 from hirescope.sources import raw_json, tables
 from hirescope.sources.keyed_table import KeyedTable
 
@@ -443,8 +444,15 @@ def near_duplicate_postings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def company_entities(spark: SparkSession, root: str) -> DataFrame:
-    checkpoint_root(spark)
-    return history.company_entities(*_inputs(spark, root))
+    responses, items = _inputs(spark, root)
+    return companies.company_entities(responses, items, companies.company_groups(responses, items))
+
+
+def company_postings_by_entity(spark: SparkSession, root: str) -> DataFrame:
+    """Rank each day's companies with all spellings of a name counted together."""
+    postings = _postings(spark, root).select("snapshot_date", "id", "company_name")
+    groups = companies.company_groups(*_inputs(spark, root))
+    return companies.company_postings_by_entity(_written_once(spark, postings, "company-postings"), groups)
 
 
 # Posting history

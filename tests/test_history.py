@@ -1,4 +1,4 @@
-"""Stored current state and history, merged slot by slot; companies by name and page."""
+"""Stored current state and history, merged slot by slot."""
 
 import datetime as dt
 from collections import Counter
@@ -7,8 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hirescope.operators import history
-from hirescope.sources import tables
-from tests.support import data_dir, spark_rows
+from tests.support import spark_rows
 
 
 def posting(number, slot, title="Data engineer", response=1, read_cnt=1):
@@ -82,48 +81,3 @@ def test_failed_merge_changes_nothing(spark, scratch, slots):
     with pytest.raises(Exception, match="broken"):
         table.merge(table.read(), lambda old: old.withColumn("title", F.raise_error(F.lit("broken")).cast("string")))
     assert spark_rows(table.read()) == before
-
-
-def _components(pairs):
-    parent = {}
-
-    def find(x):
-        parent.setdefault(x, x)
-        while parent[x] != x:
-            parent[x] = parent[parent[x]]
-            x = parent[x]
-        return x
-
-    for name, href in pairs:
-        parent[find(("n", name))] = find(("h", href))
-    return find
-
-
-def test_company_entities_match_union_find(spark):
-    folder = data_dir("odd")
-    responses, items = tables.read_responses(spark, folder), tables.read_feed_items(spark, folder)
-    ok = {r[0] for r in responses.where("status = 200").select("response_id").collect()}
-    facts = [
-        (r.response_id, r.item_no, r.id, r.company.detail.name if r.company and r.company.detail else None,
-         r.company.detail.href if r.company and r.company.detail else None)
-        for r in items.select("response_id", "item_no", "id", "company").collect()
-        if r.response_id in ok
-    ]
-    facts = list({(a, b): (a, b, c, d, e) for a, b, c, d, e in facts}.values())
-    find = _components([(n, h) for _, _, _, n, h in facts if n is not None and h is not None])
-    members = {}
-    for _, _, pid, name, href in facts:
-        for node in ([("n", name)] if name is not None else []) + ([("h", href)] if href is not None else []):
-            members.setdefault(find(node), set()).add(node)
-    postings = {}
-    for _, _, pid, name, href in facts:
-        node = ("n", name) if name is not None else (("h", href) if href is not None else None)
-        if node is not None and pid is not None:
-            postings.setdefault(find(node), set()).add(pid)
-    want = {}
-    for name in {n for _, _, _, n, _ in facts if n is not None}:
-        root = find(("n", name))
-        hrefs = sorted(v for k, v in members[root] if k == "h")
-        want[name] = (hrefs[0] if hrefs else None, len(postings.get(root, ())))
-    got = {r.company_name: (r.entity, r.entity_postings) for r in history.company_entities(responses, items).collect()}
-    assert got == want
