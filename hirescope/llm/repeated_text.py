@@ -353,7 +353,9 @@ def remove_repeated(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
     """
     _, removed = _analysed(docs, min_bytes)
     _, key, text = _text_columns()
-    changed = removed.where("copies > 1 OR gone > 0").select(F.col("key").alias("_key"), "copies", "rest")
-    copied = (F.col("copies") > 1) & (F.octet_length(text) >= min_bytes)
-    new = F.when(copied & F.col("text").isNotNull(), "").otherwise(F.coalesce("rest", "text"))
-    return docs.join(changed, key == F.col("_key"), "left").withColumn("text", new).select(*docs.columns)
+    # One column, under a name that the documents don't have.
+    name = "_changed" + "_" * max(map(len, docs.columns))
+    changed = removed.where("copies > 1 OR gone > 0").select(F.struct("key", "copies", "rest").alias(name))
+    copied = (F.col(f"{name}.copies") > 1) & (F.octet_length(text) >= min_bytes)
+    new = F.when(copied & F.col("text").isNotNull(), "").otherwise(F.coalesce(f"{name}.rest", "text"))
+    return docs.join(changed, key == F.col(f"{name}.key"), "left").withColumn("text", new).select(*docs.columns)

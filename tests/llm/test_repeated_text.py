@@ -60,3 +60,12 @@ def test_empty_table_and_removal(spark):
     rows = [(1, "one " + passage, "a"), (2, passage + " two", None), (3, None, "c"), (3, None, "c")]
     rest = repeated_text.remove_repeated(spark.createDataFrame(rows, ddl))
     assert sorted(map(tuple, rest.collect()), key=str) == [(1, "one ", "a"), (2, " two", None), (3, None, "c"), (3, None, "c")]
+
+
+def test_removal_keeps_columns_of_any_name(spark):
+    passage = random_bytes(np.random.default_rng(3), 300).decode()
+    docs = spark.createDataFrame([(1, "one " + passage, 7, "r", "k", None), (2, passage, None, None, None, 2)],
+                                 "doc_id long, text string, copies int, rest string, _key string, _changed int")
+    rest = repeated_text.remove_repeated(docs)
+    assert rest.columns == docs.columns
+    assert sorted(map(tuple, rest.collect())) == [(1, "one ", 7, "r", "k", None), (2, "", None, None, None, 2)]
