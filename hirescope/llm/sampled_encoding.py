@@ -28,6 +28,7 @@ from hirescope.llm import unigram
 # Departures this much less likely (as a logarithm) than the first ones can't be sampled before them.
 _FAR = 60.0
 _DECODED_ROWS = 256
+_BITS = (1 << 64) - 1
 
 
 def _uniform(key: np.ndarray, *place: int | np.ndarray) -> np.ndarray:
@@ -37,6 +38,20 @@ def _uniform(key: np.ndarray, *place: int | np.ndarray) -> np.ndarray:
     return ((key >> np.uint64(11)).astype(float) + 0.5) * 2.0**-53
 
 
+def _mixed(key: int, *place: int) -> int:
+    """The hash that `_uniform` makes of a single key, in plain integers."""
+    for part in place:
+        key = (key + (part + 1) * 0x9E3779B97F4A7C15) & _BITS
+        key = (key ^ (key >> 30)) * 0xBF58476D1CE4E5B9 & _BITS
+        key = (key ^ (key >> 27)) * 0x94D049BB133111EB & _BITS
+        key ^= key >> 31
+    return key
+
+
+def _one_uniform(key: int, *place: int) -> float:
+    return ((_mixed(key, *place) >> 11) + 0.5) * 2.0**-53
+
+
 @dataclass
 class Choices:
     """Pieces chosen for pre-tokens, each from its end backwards; pre-token i has bounds[i]..bounds[i + 1]."""
@@ -85,7 +100,7 @@ def _draw(trie: unigram.Trie, last: unigram.LastPieces, terminals: np.ndarray, k
 class _Text:
     """The search for one text's samples."""
 
-    def __init__(self, trie: unigram.Trie, pieces: unigram.LastPieces, draws: list[Choices], first: int, last: int, key: np.ndarray):
+    def __init__(self, trie: unigram.Trie, pieces: unigram.LastPieces, draws: list[Choices], first: int, last: int, key: int):
         self.trie, self.pieces, self.draws, self.first, self.last, self.key = trie, pieces, draws, first, last, key
 
     def _drawn(self, turn: int, first: int) -> tuple[np.ndarray, np.ndarray]:
@@ -100,14 +115,14 @@ class _Text:
         here = int(self.trie.node[piece[at]])
         while here:
             if chosen and here >= self.trie.chains[0]:
-                chosen.extend(_draw_chain(self.trie, self.pieces, here, self.key, turn, at, 1))
+                chosen.extend(_draw_chain(self.trie, self.pieces, here, np.array([self.key], np.uint64), turn, at, 1))
                 break
             a, b = self.trie.first[here : here + 2]
             log = self.pieces.log[a:b].copy()
             if not chosen:
                 log[np.array(list(out)) - a] = -np.inf
             total = np.cumsum(np.exp(log - log.max()))
-            pick = int(np.searchsorted(total, total[-1] * _uniform(self.key, turn, at, len(chosen)).item(), "right"))
+            pick = int(np.searchsorted(total, total[-1] * _one_uniform(self.key, turn, at, len(chosen)), "right"))
             chosen.append(a + pick)
             here = int(self.trie.before[a + pick])
         fresh, later = self._drawn(turn, self.first + own + 1)
@@ -145,14 +160,14 @@ class _Text:
     def samples(self, k: int) -> tuple[list[tuple], float]:
         """Up to k distinct (choices, log-probability), best first, and the next perturbed score."""
         found, queue = [], []
-        top, sample, fixed, out = -math.log(-math.log(_uniform(self.key, 1 << 20).item())), self._drawn(0, self.first), 0, frozenset()
+        top, sample, fixed, out = -math.log(-math.log(_one_uniform(self.key, 1 << 20))), self._drawn(0, self.first), 0, frozenset()
         while True:
             piece = sample[0]
             logs = self.pieces.log[piece]
             found.append((sample, float(logs.sum())))
             wanted = k + 1 - len(found)
             places, mass = self._departures(piece, logs, fixed, out, wanted)
-            noise = -np.log(_uniform(self.key, len(found), places))
+            noise = -np.log(_uniform(np.array([_mixed(self.key, len(found))], np.uint64), places))
             with np.errstate(over="ignore"):
                 bounded = -np.log(math.exp(-top) + np.exp(np.minimum(-mass, 700)) * noise)
             for i in np.argsort(-bounded)[:wanted]:
@@ -210,6 +225,7 @@ def encode(docs: DataFrame, vocabulary: str, samples: int = 2, seed: int = 0, wi
                 trie = unigram.build(found.words, pieces)
                 last = unigram.last_pieces(trie)
                 own = keys[run.first : run.first + len(run.starts)]
+                text_keys = own.tolist()
                 counts = np.diff(found.bounds)
                 place = np.arange(len(found.rows)) - np.repeat(found.bounds[:-1], counts)
                 word_keys = ta.mix(np.repeat(own, counts) + place.astype(np.uint64))
@@ -219,7 +235,7 @@ def encode(docs: DataFrame, vocabulary: str, samples: int = 2, seed: int = 0, wi
                     if a == b:
                         chosen, bound = [((np.zeros(0, int), np.zeros(1, int)), 0.0)], -math.inf
                     else:
-                        chosen, bound = _Text(trie, last, draws, a, b, own[i : i + 1]).samples(samples)
+                        chosen, bound = _Text(trie, last, draws, a, b, text_keys[i]).samples(samples)
                     for n, (sample, log) in enumerate(chosen, 1):
                         row.append(run.first + i)
                         number.append(n)
