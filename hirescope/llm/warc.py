@@ -27,6 +27,8 @@ FILE_BYTES = 256 << 20
 # Records at most this far apart are fetched together, up to READ_BYTES at a time.
 GAP_BYTES = 64 << 10
 READ_BYTES = 4 << 20
+# Archive bytes that one reading task takes, once every task of a shuffle has some.
+TASK_BYTES = 256 << 20
 
 INDEX_DDL = (
     "page_id long, url string, payload_digest string, record_type string, refers_to long, "
@@ -193,5 +195,9 @@ def read_records(selected: DataFrame, folder: str, with_payload: bool = True) ->
                         r["payload"] = None
                 yield pa.RecordBatch.from_arrays([pa.array([r[n] for r in records], k) for n, k in zip(names, kinds)], names)
 
-    places = selected.select("file", "offset", "length").repartitionByRange("file", "offset")
+    # The index is tiny next to the archives, so its own size says nothing about the work.
+    places, spark = selected.select("file", "offset", "length"), selected.sparkSession
+    total = places.agg(F.sum("length")).first()[0] or 0
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // TASK_BYTES)
+    places = places.repartitionByRange(tasks, "file", "offset")
     return places.sortWithinPartitions("file", "offset").mapInArrow(read, RECORD_DDL)

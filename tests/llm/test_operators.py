@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from hirescope.llm import (
     components,
@@ -106,6 +107,14 @@ def test_archives_round_trip(spark, scratch):
     assert bytes(records[5].payload).decode() == rows[4][2] and records[1].payload_digest == records[2].payload_digest
 
 
+def test_archives_are_read_in_several_tasks(spark, scratch):
+    pages = spark.range(400).selectExpr("id AS page_id", "concat('http://a.org/', id) AS url", "repeat(md5(string(id)), 20) AS html")
+    records = warc.read_records(warc.write_archives(pages, f"{scratch}/archives"), f"{scratch}/archives")
+    per_task = [r["count"] for r in records.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 400 and max(per_task) < 200
+    assert warc.read_records(warc.read_index(spark, f"{scratch}/archives").limit(0), f"{scratch}/archives").count() == 0
+
+
 def test_encodings_decode_and_repeat(docs, texts):
     encodings = sampled_encoding.encode(docs, vocabulary_path(), samples=3).cache()
     decoded = sampled_encoding.decode(encodings, vocabulary_path()).collect()
