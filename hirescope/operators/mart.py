@@ -146,6 +146,16 @@ def latest_day(postings: DataFrame, newest: DataFrame | None = None) -> DataFram
     return postings.join(F.broadcast(newest), "snapshot_date", "left_semi")
 
 
+def mart_items(items: DataFrame) -> DataFrame:
+    """Delivered items that have mart rows when their response counts: IT postings with all three lists."""
+    return items.where(
+        it_condition(F.col("position.job_mid_code.code"), F.col("position.industry.code"))
+        & F.col("keyword").isNotNull()
+        & F.col("position.job_code.name").isNotNull()
+        & F.col("position.location.name").isNotNull()
+    )
+
+
 def newest_mart_day(responses: DataFrame, items: DataFrame, tz: str = BUSINESS_TZ) -> DataFrame:
     """One row: the greatest day that has mart rows.
 
@@ -155,13 +165,7 @@ def newest_mart_day(responses: DataFrame, items: DataFrame, tz: str = BUSINESS_T
     """
     chosen = F.broadcast(select_daily_snapshots(responses, tz).select("run_ts"))
     responses_of_days = counted_responses(responses, tz).join(chosen, "run_ts", "left_semi")
-    kept = items.where(
-        it_condition(F.col("position.job_mid_code.code"), F.col("position.industry.code"))
-        & F.col("keyword").isNotNull()
-        & F.col("position.job_code.name").isNotNull()
-        & F.col("position.location.name").isNotNull()
-    ).select("response_id")
-    return kept.join(responses_of_days.select("response_id", "snapshot_date"), "response_id").agg(
+    return mart_items(items).select("response_id").join(responses_of_days.select("response_id", "snapshot_date"), "response_id").agg(
         F.max("snapshot_date").alias("snapshot_date")
     )
 

@@ -6,14 +6,15 @@ the dictionaries (job codes, locations) the mart relies on.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirescope.functions.dates import is_iso_instant, iso_to_date
 from hirescope.functions.location import PROVINCES, location_parts, normalize_location
-from hirescope.functions.text import collapse_spaces, is_digits, split_list
+from hirescope.functions.text import collapse_spaces, is_digits, split_list, strip_unicode
 from hirescope.operators.collection import distinct_items
 from hirescope.operators.lake import category_matches, industry_matches
+from hirescope.schemas import LAKE_COLUMNS
 
 
 def delivered_items(responses: DataFrame, items: DataFrame) -> DataFrame:
@@ -85,6 +86,57 @@ def job_code_dictionary(responses: DataFrame, items: DataFrame) -> DataFrame:
     return pairs.groupBy("job_code", "job_name").agg(F.count_distinct("id").alias("postings"))
 
 
+def names_of_job_codes(texts: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """(job_code, restored_name) for each distinct list of codes in `texts` (job_code).
+
+    A code's name is the one that most postings carry with it in `dictionary`
+    (see `job_code_dictionary`), the least text among equals. Names keep the
+    order of the codes; codes without a name are skipped, and a list of which
+    none is left gets NULL.
+    """
+    named = dictionary.where("job_code != '' AND job_name != ''").groupBy(F.col("job_code").alias("code")).agg(
+        F.min(F.struct(-F.col("postings"), "job_name"))["job_name"].alias("name")
+    )
+    lists = texts.where("job_code IS NOT NULL").select("job_code").distinct()
+    codes = lists.select("job_code", F.posexplode(split_list("job_code")).alias("place", "code"))
+    names = codes.join(named, "code").groupBy("job_code").agg(F.array_sort(F.collect_list(F.struct("place", "name"))).alias("names"))
+    return lists.join(names, "job_code", "left").select("job_code", F.array_join("names.name", ",").alias("restored_name"))
+
+
+def restore_job_names(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Lake rows in which postings without job names get those of their job codes.
+
+    Names that were delivered, even empty ones, and all other columns stay.
+    Codes are looked up once for each distinct list.
+    """
+    nameless = F.col("job_name").isNull()
+    restored = names_of_job_codes(rows.where(nameless), dictionary).withColumnRenamed("job_code", "_codes")
+    found = rows.join(restored, nameless & (F.col("job_code") == F.col("_codes")), "left")
+    return found.withColumn("job_name", F.coalesce("job_name", "restored_name")).select(*rows.columns)
+
+
+def profile_lake_columns(rows: DataFrame, slots: DataFrame) -> DataFrame:
+    """Per slot and lake column: rows, NULLs, blank texts, distinct values and values never seen before.
+
+    `slots` (run_ts) lists every snapshot, also empty ones. Equal values of a
+    slot are counted before they are compared with those of other slots.
+    """
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in LAKE_COLUMNS])
+    values = rows.select("run_ts", F.inline(cells)).groupBy("run_ts", "column_name", "value").agg(F.count("*").alias("n"))
+    first = F.min("run_ts").over(Window.partitionBy("column_name", "value"))
+    known = F.col("value").isNotNull()
+    profile = values.withColumn("first", first).groupBy("run_ts", "column_name").agg(
+        F.sum("n").alias("row_count"),
+        F.sum(F.when(~known, F.col("n"))).alias("nulls"),
+        F.sum(F.when(strip_unicode(F.col("value")) == "", F.col("n"))).alias("blanks"),
+        F.count_if(known).alias("distinct_values"),
+        F.count_if(known & (F.col("first") == F.col("run_ts"))).alias("new_values"),
+    )
+    grid = slots.select("run_ts").distinct().select("run_ts", F.explode(F.array(*map(F.lit, LAKE_COLUMNS))).alias("column_name"))
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in profile.columns[2:]]
+    return grid.join(profile, ["run_ts", "column_name"], "left").select("run_ts", "column_name", *counts)
+
+
 def location_entries(lake: DataFrame) -> DataFrame:
     """Distinct (entry, id) pairs of raw location entries across all slots."""
     return (

@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 from hirescope.operators import (
     collection,
     companies,
+    comparison,
     dashboard,
     history,
     lake,
     latest_reports,
     mart,
     profiles,
+    publishing_audit,
     quality,
     recommend,
     resumes,
@@ -191,6 +193,24 @@ def build_mart_by_arrival(spark: SparkSession, root: str) -> DataFrame:
     return jobs.read_mart(spark, mart_root)
 
 
+def audit_published_marts(spark: SparkSession, root: str) -> DataFrame:
+    return publishing_audit.audit_published_marts(*_inputs(spark, root))
+
+
+def restore_job_names(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the lake with restored job names; list the postings that were delivered without any."""
+    responses, items = _inputs(spark, root)
+    lake_root, restored_root = scratch_path(spark, "lake"), scratch_path(spark, "restored-lake")
+    jobs.run_lake_job(responses, items, lake_root)
+    published = jobs.read_lake(spark, lake_root)
+    dictionary = quality.job_code_dictionary(responses, items)
+    slots = collection.counted_attempts(responses)
+    jobs.write_lake(quality.restore_job_names(published, dictionary), slots, restored_root)
+    nameless = published.where("job_name IS NULL AND job_code IS NOT NULL").select("response_id", "item_no")
+    restored = jobs.read_lake(spark, restored_root).join(nameless, ["response_id", "item_no"], "left_semi")
+    return restored.select("response_id", "item_no", "id", "job_code", "job_name")
+
+
 # Dashboard reports, one answer per mart day
 
 
@@ -357,6 +377,10 @@ def skill_gaps_per_user(spark: SparkSession, root: str) -> DataFrame:
     return profiles.skill_gaps_per_user(*_latest_and_users(spark, root), tables.read_benefit_terms(spark, root))
 
 
+def build_user_dashboards(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.build_user_dashboards(*_latest_and_users(spark, root), tables.read_benefit_terms(spark, root))
+
+
 # Recommendations
 
 
@@ -376,6 +400,21 @@ def tfidf_skill_match(spark: SparkSession, root: str) -> DataFrame:
     return recommend.tfidf_skill_match(_latest(spark, root), tables.read_profiles(spark, root))
 
 
+def similar_postings(spark: SparkSession, root: str) -> DataFrame:
+    return recommend.similar_postings(_latest(spark, root))
+
+
+def compare_recommenders(spark: SparkSession, root: str) -> DataFrame:
+    """How often pretrained vectors, TF-IDF and learned word vectors recommend the job a user wants."""
+    latest, users = _latest_and_users(spark, root)
+    methods = {
+        "embedding": recommend.recommend_for_users(latest, users, tables.read_text_vectors(spark, root)),
+        "tfidf": recommend.tfidf_skill_match(latest, users),
+        "word2vec": comparison.word2vec_skill_match(latest, users),
+    }
+    return comparison.compare_recommenders(latest, users, methods)
+
+
 def resume_matching(spark: SparkSession, root: str) -> DataFrame:
     """The ten current postings that best fit each user's resume and skill history."""
     latest, users = _latest_and_users(spark, root)
@@ -423,6 +462,11 @@ def job_code_dictionary(spark: SparkSession, root: str) -> DataFrame:
     return quality.job_code_dictionary(*_inputs(spark, root))
 
 
+def profile_lake_columns(spark: SparkSession, root: str) -> DataFrame:
+    responses, items = _inputs(spark, root)
+    return quality.profile_lake_columns(lake.lake_rows(responses, items), collection.counted_attempts(responses))
+
+
 def location_normalization_table(spark: SparkSession, root: str) -> DataFrame:
     return quality.location_normalization_table(lake.lake_rows(*_inputs(spark, root)))
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from hirescope.functions.location import PROVINCES
 from hirescope.functions.text import UNICODE_SPACE_CLASS
+from hirescope.schemas import LAKE_COLUMNS, LAKE_INTEGER_COLUMNS
 
 _WS = UNICODE_SPACE_CLASS
 _STRIP = f"'^{_WS}+|{_WS}+$'"
@@ -718,3 +719,111 @@ MART_BY_ARRIVAL_SQL = MART_SQL.replace("""
         FROM (SELECT run_ts, max(received_at) AS landed_at
               FROM api_responses JOIN counted USING (run_ts, shard, attempt) GROUP BY run_ts))
   GROUP BY snapshot_date""")
+
+AUDIT_PUBLISHED_MARTS_SQL = with_base(f"""
+, runs AS (SELECT DISTINCT run_ts AS t FROM api_responses),
+seen AS (
+  SELECT r.t, v.version, a.* FROM runs r, (VALUES ('published'), ('complete')) v(version), api_responses a
+  WHERE CAST({_kst('a.run_ts')} AS DATE) = CAST({_kst('r.t')} AS DATE) AND a.run_ts <= r.t
+    AND (v.version = 'complete' OR a.received_at <= r.t + INTERVAL 10 MINUTE)
+), best AS (
+  SELECT t, version, run_ts, shard, max(attempt) AS attempt FROM seen WHERE page IS NULL AND status = 200 GROUP BY ALL
+), chosen AS (
+  SELECT t, version, max(run_ts) AS run_ts FROM best GROUP BY ALL
+), ids AS (
+  SELECT DISTINCT t, version, i.id
+  FROM chosen JOIN best USING (t, version, run_ts) JOIN seen s USING (t, version, run_ts, shard, attempt)
+  JOIN items i USING (response_id)
+  WHERE s.status = 200 AND i.id IS NOT NULL AND i.keyword IS NOT NULL AND i.position.job_code.name IS NOT NULL
+    AND i.position.location.name IS NOT NULL
+    AND contains(i.position.job_mid_code.code, '2') AND starts_with(i.position.industry.code, '3')
+), p AS (SELECT t, id FROM ids WHERE version = 'published'), c AS (SELECT t, id FROM ids WHERE version = 'complete')
+SELECT t AS run_ts, (SELECT run_ts FROM chosen x WHERE x.t = r.t AND version = 'published') AS published_slot,
+  (SELECT run_ts FROM chosen x WHERE x.t = r.t AND version = 'complete') AS complete_slot,
+  (SELECT count(*) FROM p WHERE p.t = r.t) AS published, (SELECT count(*) FROM c WHERE c.t = r.t) AS complete,
+  (SELECT count(*) FROM (SELECT * FROM c EXCEPT SELECT * FROM p) m WHERE m.t = r.t) AS missing,
+  (SELECT count(*) FROM (SELECT * FROM p EXCEPT SELECT * FROM c) m WHERE m.t = r.t) AS extra
+FROM runs r""")
+
+RESTORED_JOB_NAMES_SQL = JOB_CODE_DICTIONARY_SQL.replace("\nSELECT job_code, job_name,", "\n, dictionary AS (SELECT job_code, job_name,") + """)
+, names AS (
+  SELECT job_code AS code, job_name AS name FROM dictionary WHERE job_name <> '' AND job_code <> ''
+  QUALIFY row_number() OVER (PARTITION BY job_code ORDER BY postings DESC, job_name) = 1
+), nameless AS (
+  SELECT response_id, item_no, id, job_code FROM lake WHERE job_name IS NULL AND job_code IS NOT NULL
+), codes AS (
+  SELECT response_id, item_no, unnest(string_split_regex(job_code, '\\s*,\\s*')) AS code,
+    generate_subscripts(string_split_regex(job_code, '\\s*,\\s*'), 1) AS place FROM nameless
+), restored AS (
+  SELECT response_id, item_no, string_agg(name, ',' ORDER BY place) AS job_name FROM codes JOIN names USING (code) GROUP BY ALL
+)
+SELECT response_id, item_no, id, job_code, job_name FROM nameless LEFT JOIN restored USING (response_id, item_no)"""
+
+LAKE_COLUMN_PROFILE_SQL = with_base(", cells AS (" + " UNION ALL ".join(
+    f"SELECT run_ts, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, "
+    + ("false" if c in LAKE_INTEGER_COLUMNS else f"coalesce(regexp_replace({c}, {_STRIP}, '', 'g') = '', false)")
+    + " AS blank FROM lake" for c in LAKE_COLUMNS
+) + """), firsts AS (SELECT column_name, value, min(run_ts) AS run_ts FROM cells WHERE value IS NOT NULL GROUP BY ALL),
+fresh AS (SELECT run_ts, column_name, count(*) AS n FROM firsts GROUP BY ALL),
+grid AS (SELECT * FROM (SELECT DISTINCT run_ts FROM counted), (SELECT unnest([""" + ", ".join(f"'{c}'" for c in LAKE_COLUMNS) + """]) AS column_name)),
+sums AS (
+  SELECT run_ts, column_name, count(*) AS row_count, count(*) - count(value) AS nulls, count_if(blank) AS blanks,
+    count(DISTINCT value) AS distinct_values
+  FROM cells GROUP BY ALL
+)
+SELECT run_ts, column_name, coalesce(row_count, 0), coalesce(nulls, 0), coalesce(blanks, 0), coalesce(distinct_values, 0), coalesce(n, 0)
+FROM grid LEFT JOIN sums USING (run_ts, column_name) LEFT JOIN fresh USING (run_ts, column_name)""")
+
+USER_DASHBOARDS_SQL = _MATCHES + """
+, fitting AS (SELECT m.user_id, l.* FROM matches m JOIN latest l USING (id)),
+cells AS (
+  SELECT user_id, id, 'region' AS panel, split_part(location_name, ' ', 1) AS item, NULL::DATE AS posting_date FROM fitting
+  UNION SELECT user_id, id, 'education', required_education_level_name, NULL FROM fitting
+  UNION SELECT user_id, id, 'experience', experience_level_name, NULL FROM fitting
+  UNION SELECT user_id, id, 'job', job_name, NULL FROM fitting
+  UNION SELECT user_id, id, 'keyword', keyword, NULL FROM fitting WHERE keyword <> ''
+  UNION SELECT user_id, id, 'benefit', keyword, NULL FROM fitting WHERE keyword <> '' AND keyword IN (SELECT keyword FROM benefit_terms)
+  UNION SELECT user_id, id, 'industry', industry_name, posting_date FROM fitting
+)
+SELECT user_id, panel, item, posting_date, NULL::INTEGER AS rank, count(*) AS postings FROM cells GROUP BY ALL
+""" + "".join(
+    f"UNION ALL SELECT user_id, '{panel}', id, NULL, rank, NULL FROM ({ranked})\n"
+    for panel, ranked in {
+        "viewed": TOP_VIEWED_PER_USER_SQL, "applied": TOP_APPLIED_PER_USER_SQL,
+        "newest": NEWEST_PER_USER_SQL, "closing": CLOSING_SOON_PER_USER_SQL,
+    }.items()
+)
+
+SIMILAR_POSTINGS_SQL = with_base(_LATEST + f"""
+, raw AS (
+  SELECT id, regexp_replace(keyword, {_STRIP}, '', 'g') AS term FROM latest
+  UNION SELECT id, regexp_replace(job_name, {_STRIP}, '', 'g') FROM latest
+  UNION SELECT id, unnest(regexp_extract_all(title, '[\\p{{L}}\\p{{Nd}}]+')) FROM latest
+), terms AS (SELECT DISTINCT id, lower(term) AS term FROM raw WHERE id IS NOT NULL AND term <> ''),
+w AS (SELECT term, ln((SELECT count(DISTINCT id) FROM latest) / count(*)) AS w FROM terms GROUP BY term),
+norms AS (SELECT id, sqrt(sum(w * w)) AS norm FROM terms JOIN w USING (term) GROUP BY id),
+dots AS (
+  SELECT a.id, b.id AS similar_id, sum(w * w) AS dot FROM terms a JOIN terms b USING (term) JOIN w USING (term)
+  WHERE a.id <> b.id AND w > 0 GROUP BY ALL
+), scored AS (
+  SELECT d.id, similar_id, round(dot / (a.norm * b.norm), 6) AS score
+  FROM dots d JOIN norms a ON a.id = d.id JOIN norms b ON b.id = d.similar_id
+)
+SELECT id, CAST(row_number() OVER (PARTITION BY id ORDER BY score DESC, similar_id) AS INTEGER) AS rank, similar_id, score
+FROM scored WHERE score > 0 QUALIFY rank <= 5""")
+
+# The comparison without the learned word vectors, which no SQL can state.
+RECOMMENDER_HITS_SQL = with_base(_LATEST + f"""
+, recommended AS (
+  SELECT 'embedding' AS method, user_id, id FROM ({RECOMMEND_POSTINGS_SQL})
+  UNION ALL SELECT 'tfidf', user_id, id FROM ({TFIDF_SKILL_MATCH_SQL})
+), judged AS (
+  SELECT p.job_name, method, EXISTS (SELECT 1 FROM latest l WHERE l.id = r.id AND l.job_name = p.job_name) AS hit
+  FROM recommended r JOIN profiles p USING (user_id) WHERE p.job_name IS NOT NULL
+)
+SELECT p.job_name, count(*) AS users,
+  (SELECT count_if(hit) FROM judged j WHERE j.job_name = p.job_name AND method = 'embedding') AS embedding_hits,
+  (SELECT avg(CAST(hit AS INTEGER)) FROM judged j WHERE j.job_name = p.job_name AND method = 'embedding') AS embedding_precision,
+  (SELECT count_if(hit) FROM judged j WHERE j.job_name = p.job_name AND method = 'tfidf') AS tfidf_hits,
+  (SELECT avg(CAST(hit AS INTEGER)) FROM judged j WHERE j.job_name = p.job_name AND method = 'tfidf') AS tfidf_precision
+FROM profiles p WHERE p.job_name IS NOT NULL AND p.skills IS NOT NULL GROUP BY p.job_name""")

@@ -69,6 +69,11 @@ CASES = {
     "slot_changes": sql.SLOT_CHANGES_SQL,
     "current_postings_upsert": sql.CURRENT_POSTINGS_SQL,
     "posting_history_scd2": sql.POSTING_HISTORY_SQL,
+    "audit_published_marts": sql.AUDIT_PUBLISHED_MARTS_SQL,
+    "restore_job_names": sql.RESTORED_JOB_NAMES_SQL,
+    "profile_lake_columns": sql.LAKE_COLUMN_PROFILE_SQL,
+    "build_user_dashboards": sql.USER_DASHBOARDS_SQL,
+    "similar_postings": sql.SIMILAR_POSTINGS_SQL,
 }
 
 
