@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from hirescope.llm.storage import stored
 
 _LINKS = "a long, b long"
+# Nodes with more than this share (one in so many) of all links are joined by broadcast.
+_HOT = 200
 
 
 def spanning_links(pairs: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -48,6 +50,20 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "b"])
 
 
+def _join_lowest(links: DataFrame, lowest: DataFrame, total: int) -> DataFrame:
+    """Join links with what `lowest` (a, low, degree) says of their node a.
+
+    A node with more than one in _HOT of all links would fill a task. There are
+    fewer than _HOT such nodes, so they are broadcast, and their links stay where
+    they are; only the others' links are shuffled.
+    """
+    hot = F.col("degree") * _HOT > total
+    busy = F.broadcast(lowest.where(hot).select("a", "low"))
+    return links.join(busy, "a").unionByName(
+        links.join(busy.select("a"), "a", "left_anti").join(lowest.where(~hot).select("a", "low"), "a")
+    )
+
+
 def _star(links: DataFrame, larger: bool) -> DataFrame:
     """Link each node's neighbours to the smallest node among it and them.
 
@@ -58,9 +74,9 @@ def _star(links: DataFrame, larger: bool) -> DataFrame:
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     if not larger:
         both = both.where("b < a")
-    lowest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
+    lowest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"), F.count("*").alias("degree"))
     moved = both.where("b > a") if larger else both
-    moved = moved.join(lowest, "a").select(F.col("low").alias("a"), "b")
+    moved = _join_lowest(moved, lowest, 2 * links.count()).select(F.col("low").alias("a"), "b")
     if not larger:
         moved = moved.unionByName(lowest.select(F.col("low").alias("a"), F.col("a").alias("b")))
     return moved.where("a != b").distinct()
@@ -75,10 +91,10 @@ def components(links: DataFrame) -> DataFrame:
     takes a number of rounds logarithmic in the size of the largest component.
     """
     links = stored(links.select("a", "b").where("a != b").mapInArrow(_contract, _LINKS).distinct(), "links")
-    while not links.join(links.select(F.col("b").alias("a")).distinct(), "a", "left_semi").isEmpty() or (
+    while not links.select("a").distinct().intersect(links.select("b")).isEmpty() or (
         not links.groupBy("b").count().where("count > 1").isEmpty()
     ):
-        links = stored(_star(_star(links, larger=True), larger=False), "links")
+        links = stored(_star(stored(_star(links, larger=True), "links"), larger=False), "links")
     return links.select(F.col("b").alias("node"), F.col("a").alias("component")).unionByName(
         links.select(F.col("a").alias("node"), F.col("a").alias("component")).distinct()
     )

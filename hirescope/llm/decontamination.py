@@ -14,13 +14,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirescope.llm import text_arrays as ta
 
 # Items searched for in one pass over the documents; more items take more passes.
 ITEM_BYTES_PER_PASS = 32 << 20
+# Words as `text_arrays.PUNCTUATION` separates them.
+_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A character of a script that is written without spaces between words.
+_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
 
 class ItemIndex:
@@ -86,31 +90,54 @@ def _search(docs: DataFrame, index: ItemIndex, width: int, containment: float, k
     return docs.mapInArrow(search, schema)
 
 
+def _units(text: Column) -> Column:
+    return F.size(F.regexp_extract_all(text, F.lit(_WORD), F.lit(0)))
+
+
+def _by_length(benchmark: DataFrame, width: int) -> DataFrame:
+    """(item_id, text, kind): whether an item is searched by 'words', by 'characters' or is too 'short'."""
+    spread = F.regexp_replace("text", _UNSPACED, " $0 ")
+    kind = F.when(_units(F.col("text")) >= width, "words").when(_units(spread) >= 2 * width, "characters").otherwise("short")
+    return benchmark.select("item_id", F.col("text").cast("string").alias("text")).select("item_id", "text", F.coalesce(kind, F.lit("short")).alias("kind"))
+
+
+def too_short(benchmark: DataFrame, width: int = 5) -> DataFrame:
+    """The items (item_id, text) that `find_leaks` can't search for: null or very short ones."""
+    return _by_length(benchmark, width).where("kind = 'short'").drop("kind")
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, containment: float = 0.8) -> DataFrame:
     """One row for each document and benchmark item that it contains.
 
     Columns: doc_id, item_id, n_shared and n_shingles (the item's distinct
     shingles of `width` words, and how many the document holds) and
     containment, their ratio, at least `containment`. Case and punctuation
-    don't matter. Items and documents that are null or have fewer than `width`
-    words match nothing. Repeated documents are each reported; repeated items
-    too, under their own ids. Empty tables give an empty result.
+    don't matter. Items with fewer words, in scripts written without spaces,
+    are searched by shingles of `2 * width` characters instead. Still shorter
+    items and null ones match nothing; `too_short` lists them. Nor do null
+    documents. Repeated documents are each reported; repeated items too, under
+    their own ids. Empty tables give an empty result.
 
     The benchmark is searched in blocks of bounded size, each in one pass over
     all documents.
     """
-    items = benchmark.select("item_id", F.col("text").cast("string").alias("text")).where("text IS NOT NULL")
+    items = _by_length(benchmark, width)
     narrow = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     kinds = narrow.schema["doc_id"].dataType.simpleString(), items.schema["item_id"].dataType.simpleString()
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    passes = 1 + size // ITEM_BYTES_PER_PASS
+    sizes = {r.kind: r.size for r in items.groupBy("kind").agg(F.sum(F.octet_length("text")).alias("size")).collect()}
+    spread = F.regexp_replace("text", _UNSPACED, " $0 ")
+    searches = [("words", items, narrow, width)]
+    if "characters" in sizes:
+        searches.append(("characters", items.withColumn("text", spread), narrow.withColumn("text", spread), 2 * width))
     found = None
-    for block in range(passes):
-        part = items.where(F.pmod(F.xxhash64("text", "item_id"), F.lit(passes)) == block)
-        rows = part.collect()  # one block: about ITEM_BYTES_PER_PASS
-        index = ItemIndex([r.item_id for r in rows], [r.text for r in rows], width, containment)
-        leaks = _search(narrow, index, width, containment, kinds)
-        found = leaks if found is None else found.unionByName(leaks)
+    for kind, wanted, texts, length in searches:
+        passes = 1 + (sizes.get(kind) or 0) // ITEM_BYTES_PER_PASS
+        for block in range(passes):
+            part = wanted.where((F.col("kind") == kind) & (F.pmod(F.xxhash64("text", "item_id"), F.lit(passes)) == block))
+            rows = part.collect()  # one block: about ITEM_BYTES_PER_PASS
+            index = ItemIndex([r.item_id for r in rows], [r.text for r in rows], length, containment)
+            leaks = _search(texts, index, length, containment, kinds)
+            found = leaks if found is None else found.unionByName(leaks)
     return found.withColumn("containment", F.col("n_shared") / F.col("n_shingles"))
 
 

@@ -55,7 +55,9 @@ def fit(docs: DataFrame, sample_rows: int = 2000, landmarks: int = 192, ridge: f
     """Learn from at most `sample_rows` documents with a text and a non-null lang.
 
     The sample is spread evenly over the languages as far as rows allow, and is
-    repeatable. Without any such document the model knows no language.
+    repeatable. Only the `sample_rows // 8` most common languages are learned, so
+    that each has eight texts or more; raise `sample_rows` for more languages.
+    Without any such document the model knows no language.
     """
     known = docs.select("doc_id", "text", "lang").where("lang IS NOT NULL AND text IS NOT NULL AND text != ''")
     languages = [r.lang for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(sample_rows // 8).collect()]

@@ -97,6 +97,20 @@ def test_find_leaks(spark, docs, texts):
     assert decontamination.drop_contaminated(docs, spark.createDataFrame(items, "item_id long, text string")).count() == docs.count() - 6
 
 
+def test_leaks_in_scripts_without_spaces(spark):
+    rng = np.random.default_rng(6)
+
+    def text(n):  # made-up Chinese characters
+        return "".join(map(chr, rng.integers(0x4E00, 0x5E00, n)))
+
+    item, other = text(40), text(40)
+    docs = spark.createDataFrame([(1, text(500) + item + text(9)), (2, text(500)), (3, item[:30]), (4, None), (5, " ".join(item))], "doc_id long, text string")
+    items = spark.createDataFrame([("a", item), ("b", other), ("c", "短い"), ("d", None), ("e", "two words")], "item_id string, text string")
+    found = decontamination.find_leaks(docs, items).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, "a"), (5, "a")}
+    assert {r.item_id for r in decontamination.too_short(items).collect()} == {"c", "d", "e"}
+
+
 def test_archives_round_trip(spark, scratch):
     rows = [(1, "http://a/", "same"), (2, "http://b/\r\nx", "same"), (3, None, None), (4, "", ""), (5, "http://c/", "a\r\n\r\nb ü" * 9000)]
     index = warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), scratch + "/archives")
