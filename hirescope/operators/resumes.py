@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirescope.functions.text import strip_unicode
+from hirescope.functions.text import strip_unicode, term_set
 from hirescope.operators.best_matches import best_matches
 from hirescope.operators.recommend import posting_terms
 
 # Names such as `c++`, `.net` and `vue.js`, or a run of other letters, such as Korean ones.
 _LATIN = r"\.?[a-z0-9]+(?:\.[a-z0-9]+)*[+#]*"
 _TOKEN = _LATIN + r"|[\p{L}&&[^a-z]]+"
+# Characters by which exact terms meet texts.
+_START = 4
 
 
 def tokens(text: Column) -> Column:
@@ -96,3 +100,49 @@ def match_resumes(
     evidence = skill_evidence(texts, history, rarity.select("term")).join(users.select("user_id"), "user_id", "left_semi")
     wanted = evidence.join(rarity, "term").select(F.col("user_id").alias("query"), "term", (F.col("evidence") * F.col("rarity")).alias("weight"))
     return best_matches(wanted, asked.join(lengths, "id"), k).select(F.col("query").alias("user_id"), "rank", "id", "score")
+
+
+def exact_terms_in_texts(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """(user_id, skill) for each term (skill) that a text (user_id, body) holds with no Latin letter or digit next to it.
+
+    Unlike `terms_in_texts`, this finds terms anywhere in unspaced text. Texts
+    meet terms by their first characters; whole terms are then confirmed.
+    """
+    bodies = texts.where("body IS NOT NULL").select("user_id", F.lower("body").alias("body"))
+    following = F.array_distinct(F.regexp_extract_all("body", F.lit(rf"(?s)(?<![a-z0-9])(?=(.{{1,{_START}}}))"), F.lit(1)))
+    starts = F.array_distinct(F.flatten(F.transform(following, lambda t: F.array(*[F.substring(t, 1, n) for n in range(1, _START + 1)]))))
+    possible = bodies.select("user_id", F.explode(starts).alias("start")).join(
+        terms.select("skill", F.substring("skill", 1, _START).alias("start")), "start"
+    )
+    escaped = F.regexp_replace("skill", r"([^\p{L}\p{N}])", r"\\$1")
+    pattern = F.concat(F.lit("(?<![a-z0-9])"), escaped, F.lit("(?![a-z0-9])"))
+    confirmed = possible.select("user_id", "skill").distinct().join(bodies, "user_id").where(F.regexp_like("body", pattern))
+    return confirmed.select("user_id", "skill").distinct()
+
+
+def build_skill_profiles(
+    keywords: DataFrame, users: DataFrame, texts: DataFrame, history: DataFrame, benefit_terms: DataFrame
+) -> DataFrame:
+    """Per user and skill: whether profile, skill history and resume show it, and its months of use.
+
+    Resumes are searched for the postings' `keywords` (keyword) without
+    benefits; profile and history may name other skills. Skills are compared
+    stripped and in lower case. Accounts without a profile are left out.
+    """
+
+    def skill(name: str) -> Column:
+        return F.lower(strip_unicode(F.col(name))).alias("skill")
+
+    vocabulary = keywords.select("keyword").distinct().select(skill("keyword")).where("skill != ''").distinct().join(
+        benefit_terms.select(skill("keyword")), "skill", "left_anti"
+    )
+    shown = {
+        "in_profile": users.select("user_id", F.explode(term_set("skills")).alias("skill"), F.lit(0).alias("months")),
+        "in_history": history.select("user_id", skill("skill"), F.greatest("months", F.lit(0)).alias("months")),
+        "in_resume": exact_terms_in_texts(texts, vocabulary).withColumn("months", F.lit(0)),
+    }
+    rows = reduce(DataFrame.unionByName, [df.withColumn("source", F.lit(name)) for name, df in shown.items()])
+    return (
+        rows.where("skill != ''").join(users.select("user_id"), "user_id", "left_semi").groupBy("user_id", "skill")
+        .agg(*[F.bool_or(F.col("source") == name).alias(name) for name in shown], F.sum("months").alias("months"))
+    )

@@ -422,6 +422,13 @@ def resume_matching(spark: SparkSession, root: str) -> DataFrame:
     return resumes.match_resumes(latest, users, texts, used, tables.read_benefit_terms(spark, root))
 
 
+def build_skill_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """The skills that each user's profile, skill history and resume show."""
+    keywords = _postings(spark, root).select(F.explode("keywords").alias("keyword"))
+    users, texts = tables.read_profiles(spark, root), tables.read_resumes(spark, root)
+    return resumes.build_skill_profiles(keywords, users, texts, tables.read_skill_history(spark, root), tables.read_benefit_terms(spark, root))
+
+
 def title_skill_search(spark: SparkSession, root: str) -> DataFrame:
     return recommend.title_skill_search(_latest(spark, root), tables.read_profiles(spark, root))
 

@@ -827,3 +827,18 @@ SELECT p.job_name, count(*) AS users,
   (SELECT count_if(hit) FROM judged j WHERE j.job_name = p.job_name AND method = 'tfidf') AS tfidf_hits,
   (SELECT avg(CAST(hit AS INTEGER)) FROM judged j WHERE j.job_name = p.job_name AND method = 'tfidf') AS tfidf_precision
 FROM profiles p WHERE p.job_name IS NOT NULL AND p.skills IS NOT NULL GROUP BY p.job_name""")
+
+SKILL_PROFILES_SQL = with_base(f"""
+, vocabulary AS (
+  SELECT DISTINCT lower(regexp_replace(keyword, {_STRIP}, '', 'g')) AS skill FROM mart
+  EXCEPT SELECT lower(regexp_replace(keyword, {_STRIP}, '', 'g')) FROM benefit_terms
+), shown AS (
+  SELECT user_id, lower(regexp_replace(t, {_STRIP}, '', 'g')) AS skill, 'profile' AS source, 0 AS months
+  FROM profiles, unnest(string_split(skills, ',')) AS s(t)
+  UNION ALL SELECT user_id, lower(regexp_replace(skill, {_STRIP}, '', 'g')), 'history', CASE WHEN months > 0 THEN months ELSE 0 END FROM skill_history
+  UNION ALL SELECT user_id, skill, 'resume', 0 FROM resumes JOIN vocabulary ON contains(lower(body), skill)
+    AND skill <> '' AND regexp_matches(lower(body), '(^|[^a-z0-9])' || regexp_escape(skill) || '($|[^a-z0-9])')
+)
+SELECT user_id, skill, bool_or(source = 'profile') AS in_profile, bool_or(source = 'history') AS in_history,
+  bool_or(source = 'resume') AS in_resume, CAST(sum(months) AS BIGINT) AS months
+FROM shown WHERE skill <> '' AND user_id IN (SELECT user_id FROM profiles) GROUP BY ALL""")

@@ -11,7 +11,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ("api_responses", "feed_items", "profiles", "benefit_terms", "text_vectors")
+TABLES = ("api_responses", "feed_items", "profiles", "benefit_terms", "text_vectors", "resumes", "skill_history")
 
 
 def data_dir(scale: str) -> str:

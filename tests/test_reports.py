@@ -73,6 +73,7 @@ CASES = {
     "restore_job_names": sql.RESTORED_JOB_NAMES_SQL,
     "profile_lake_columns": sql.LAKE_COLUMN_PROFILE_SQL,
     "build_user_dashboards": sql.USER_DASHBOARDS_SQL,
+    "build_skill_profiles": sql.SKILL_PROFILES_SQL,
     "similar_postings": sql.SIMILAR_POSTINGS_SQL,
 }
 

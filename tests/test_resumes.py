@@ -33,6 +33,17 @@ def test_terms_in_texts(spark):
     assert resumes.terms_in_texts(texts, terms.limit(0)).count() == 0
 
 
+def test_exact_terms_need_no_spaces(spark):
+    # Made-up resumes.
+    bodies = {1: "Java와 JavaScript", 2: "ASP.NET, .Net", 3: "빅데이터분석", 4: "C++\nspring boot", 5: None, 6: "", 7: "go2 1go r", 8: "a\\E|b"}
+    terms = ["java", ".net", "데이터", "c++", "c", "spring boot", "boot", "go", "r", "a\\e|b"]
+    found = resumes.exact_terms_in_texts(
+        spark.createDataFrame(list(bodies.items()), "user_id long, body string"), spark.createDataFrame([(t,) for t in terms], "skill string")
+    ).collect()
+    assert {(r.user_id, r.skill) for r in found} == {
+        (1, "java"), (2, ".net"), (3, "데이터"), (4, "c++"), (4, "c"), (4, "spring boot"), (4, "boot"), (7, "r"), (8, "a\\e|b")}
+
+
 @pytest.mark.parametrize("k", [1, 5])
 def test_best_matches_equal_scoring_every_pair(spark, k):
     rng = np.random.default_rng(8)
