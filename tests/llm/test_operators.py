@@ -216,6 +216,19 @@ def test_long_words_are_sampled_whole():
     assert np.abs(ends - np.exp(before + after - before[-1])[1:]).max() < 0.04
 
 
+def test_tables_that_grow_are_not_broadcast(spark, capsys):
+    docs = spark.createDataFrame([(1, "a b c d e f"), (2, "a b c d e f"), (3, None)], "doc_id long, text string")
+    links = spark.createDataFrame([(1, 2), (1, 3)], "a long, b long")
+    lowest = spark.createDataFrame([(1, 1, 1)], "a long, low long, degree long")
+    for found in (jaccard_join.similar_groups(docs),):
+        found.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+    components._join_lowest(links, lowest, 1000).explain()
+    # Only nodes with very many links are: once to join them, once to leave them out.
+    assert capsys.readouterr().out.count("BroadcastHashJoin") == 2
+
+
 def test_classifiers_on_held_out_rows(spark):
     rng = np.random.default_rng(8)
     # Made-up texts: bad ones are shouted and marked, toxic ones hold an invented insult.
