@@ -220,7 +220,7 @@ def test_tables_that_grow_are_not_broadcast(spark, capsys):
     docs = spark.createDataFrame([(1, "a b c d e f"), (2, "a b c d e f"), (3, None)], "doc_id long, text string")
     links = spark.createDataFrame([(1, 2), (1, 3)], "a long, b long")
     lowest = spark.createDataFrame([(1, 1, 1)], "a long, low long, degree long")
-    for found in (jaccard_join.similar_groups(docs),):
+    for found in (jaccard_join.similar_groups(docs), jaccard_join.drop_similar(docs)):
         found.explain()
         plan = capsys.readouterr().out
         assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
