@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hirescope.functions.text import strip_unicode, term_set
 from hirescope.operators.best_matches import best_matches
+from hirescope.operators.joins import bounded_broadcast
 from hirescope.operators.recommend import posting_terms
 
 # Names such as `c++`, `.net` and `vue.js`, or a run of other letters, such as Korean ones.
@@ -16,6 +17,8 @@ _LATIN = r"\.?[a-z0-9]+(?:\.[a-z0-9]+)*[+#]*"
 _TOKEN = _LATIN + r"|[\p{L}&&[^a-z]]+"
 # Characters by which exact terms meet texts.
 _START = 4
+# Up to this many terms are sent to the texts; more are joined by shuffles.
+_BROADCAST_TERMS = 200_000
 
 
 def tokens(text: Column) -> Column:
@@ -49,15 +52,17 @@ def terms_in_texts(texts: DataFrame, terms: DataFrame) -> DataFrame:
 
     All terms are looked up in one pass over a text, by joining what could be
     a term; so neither their number nor the texts' length is limited. `length`
-    is the text's number of words.
+    is the text's number of words. What could be a term is far more than the
+    texts it comes from, which Spark doesn't see, so it is never broadcast.
     """
     words = terms.select("term", tokens(F.col("term")).alias("words")).where(F.size("words") > 0)
     known = words.select("term", F.array_join("words", " ").alias("phrase"), F.size("words").alias("n"))
-    longest = known.agg(F.max("n").alias("words"), F.max(F.length("phrase")).alias("letters")).first()
+    longest = known.agg(F.max("n").alias("words"), F.max(F.length("phrase")).alias("letters"), F.count("*").alias("terms")).first()
+    known = F.broadcast(known) if longest.terms <= _BROADCAST_TERMS else known
     found = texts.select("user_id", tokens(F.col("body")).alias("words")).select(
         "user_id", F.size("words").alias("length"), F.explode(_candidates(F.col("words"), longest.words or 1, longest.letters or 1)).alias("phrase")
     )
-    return found.join(known, "phrase").groupBy("user_id", "term", "length").agg(F.count("*").alias("times"))
+    return found.hint("merge").join(known, "phrase").groupBy("user_id", "term", "length").agg(F.count("*").alias("times"))
 
 
 def skill_evidence(
@@ -106,17 +111,18 @@ def exact_terms_in_texts(texts: DataFrame, terms: DataFrame) -> DataFrame:
     """(user_id, skill) for each term (skill) that a text (user_id, body) holds with no Latin letter or digit next to it.
 
     Unlike `terms_in_texts`, this finds terms anywhere in unspaced text. Texts
-    meet terms by their first characters; whole terms are then confirmed.
+    meet terms by their first characters; whole terms are then confirmed. Each
+    text has very many of these, so they are never broadcast, nor are the texts.
     """
     bodies = texts.where("body IS NOT NULL").select("user_id", F.lower("body").alias("body"))
     following = F.array_distinct(F.regexp_extract_all("body", F.lit(rf"(?s)(?<![a-z0-9])(?=(.{{1,{_START}}}))"), F.lit(1)))
     starts = F.array_distinct(F.flatten(F.transform(following, lambda t: F.array(*[F.substring(t, 1, n) for n in range(1, _START + 1)]))))
-    possible = bodies.select("user_id", F.explode(starts).alias("start")).join(
-        terms.select("skill", F.substring("skill", 1, _START).alias("start")), "start"
+    possible = bodies.select("user_id", F.explode(starts).alias("start")).hint("merge").join(
+        bounded_broadcast(terms.select("skill", F.substring("skill", 1, _START).alias("start")), _BROADCAST_TERMS), "start"
     )
     escaped = F.regexp_replace("skill", r"([^\p{L}\p{N}])", r"\\$1")
     pattern = F.concat(F.lit("(?<![a-z0-9])"), escaped, F.lit("(?![a-z0-9])"))
-    confirmed = possible.select("user_id", "skill").distinct().join(bodies, "user_id").where(F.regexp_like("body", pattern))
+    confirmed = possible.select("user_id", "skill").distinct().join(bodies.hint("merge"), "user_id").where(F.regexp_like("body", pattern))
     return confirmed.select("user_id", "skill").distinct()
 
 

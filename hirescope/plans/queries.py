@@ -424,7 +424,7 @@ def resume_matching(spark: SparkSession, root: str) -> DataFrame:
 
 def build_skill_profiles(spark: SparkSession, root: str) -> DataFrame:
     """The skills that each user's profile, skill history and resume show."""
-    keywords = _postings(spark, root).select(F.explode("keywords").alias("keyword"))
+    keywords = _written_once(spark, _postings(spark, root).select(F.explode("keywords").alias("keyword")).distinct(), "keywords")
     users, texts = tables.read_profiles(spark, root), tables.read_resumes(spark, root)
     return resumes.build_skill_profiles(keywords, users, texts, tables.read_skill_history(spark, root), tables.read_benefit_terms(spark, root))
 

@@ -44,6 +44,17 @@ def test_exact_terms_need_no_spaces(spark):
         (1, "java"), (2, ".net"), (3, "데이터"), (4, "c++"), (4, "c"), (4, "spring boot"), (4, "boot"), (7, "r"), (8, "a\\e|b")}
 
 
+def test_what_could_be_a_term_is_not_broadcast(spark, scratch, capsys):
+    # A small file of made-up resumes, which Spark would take for a small table even when all their parts are listed.
+    spark.createDataFrame([(1, "java spark")], "user_id long, body string").write.parquet(f"{scratch}/texts")
+    texts = spark.read.parquet(f"{scratch}/texts")
+    terms = spark.range(2000).selectExpr("concat('term ', id) AS term", "concat('term ', id) AS skill")
+    for find in (resumes.terms_in_texts, resumes.exact_terms_in_texts):
+        find(texts, terms).explain()
+        joins = [line for line in capsys.readouterr().out.splitlines() if "BroadcastHashJoin" in line]
+        assert len(joins) == 1 and "BuildRight" in joins[0]
+
+
 @pytest.mark.parametrize("k", [1, 5])
 def test_best_matches_equal_scoring_every_pair(spark, k):
     rng = np.random.default_rng(8)
