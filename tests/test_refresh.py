@@ -79,3 +79,23 @@ def test_each_posting_is_emitted_once(spark, scratch, collected):
     wanted = {r.id: r.first for r in rows.groupBy("id").agg(F.min("run_ts").alias("first")).collect()}
     assert Counter(r.id for r in everything) == Counter(wanted.keys())
     assert {r.id: r.run_ts for r in everything} == wanted
+
+
+def test_users_who_ask_for_the_same_share_stored_matches(spark, scratch, collected):
+    responses, items = collected
+    landing = refresh.Landing(f"{scratch}/responses", f"{scratch}/items")
+    landing.append(responses, items)
+    postings = mart.to_day_postings(lake.lake_rows(responses, items)).where("id IS NOT NULL")
+    job = postings.select(F.explode("job_names")).first()[0]
+    # Made-up users who all want the same job.
+    users = spark.createDataFrame(
+        [(user, job, None, None, None) for user in range(20)], "user_id long, job_name string, region string, education string, experience string"
+    )
+    refresh.run_refresh(spark, landing, f"{scratch}/progress", [refresh.UserAlerts(users, f"{scratch}/matches")])
+
+    fitting = postings.where(F.array_contains("job_names", job)).select("id", "run_ts").distinct()
+    first = {r.id: r.first for r in fitting.groupBy("id").agg(F.min("run_ts").alias("first")).collect()}
+    alerts = refresh.user_alerts(spark, f"{scratch}/matches", users).collect()
+    assert len(alerts) == 20 * len(first)
+    assert {(r.user_id, r.id): r.alert_run_ts for r in alerts} == {(user, i): t for user in range(20) for i, t in first.items()}
+    assert spark.read.parquet(f"{scratch}/matches").count() == fitting.count()
