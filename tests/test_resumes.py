@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from hirescope.operators import best_matches as matching
 from hirescope.operators import resumes
 from hirescope.operators.best_matches import best_matches
 
@@ -71,6 +72,22 @@ def test_best_matches_equal_scoring_every_pair(spark, k):
     assert {(r["query"], r["rank"], r.id): r.score for r in found} == pytest.approx(expected, abs=2e-6)
 
 
+def test_best_matches_are_the_same_in_many_parts(spark, monkeypatch):
+    # Every two documents share a term, so none can be left out beforehand.
+    rng = np.random.default_rng(3)
+    terms = [{"common"} | {f"t{t}" for t in rng.integers(0, 12, 3)} for _ in range(150)]
+    vectors = spark.createDataFrame([(f"{i:03}", t, 0.5) for i, ts in enumerate(terms) for t in ts], "id string, term string, value double")
+    queries = vectors.withColumnsRenamed({"id": "query", "value": "weight"})
+    monkeypatch.setattr(matching, "_SMALL", 20)
+    monkeypatch.setattr(matching, "_LARGE", 15)
+    found = best_matches(queries, vectors, 4).collect()
+    expected = {}
+    for i, own in enumerate(terms):
+        best = sorted((-len(own & other) / 4, f"{j:03}") for j, other in enumerate(terms))[:4]
+        expected |= {(f"{i:03}", rank): (name, -score) for rank, (score, name) in enumerate(best, 1)}
+    assert {(r["query"], r["rank"]): (r.id, r.score) for r in found} == expected
+
+
 def test_match_resumes_equals_plain_python(spark):
     postings = {"a": ["Java", "Spark", "snacks"], "b": ["java"], "c": [" JAVA ", "보안", ""], "d": ["보안"], "e": ["Cobol"], None: ["java"]}
     bodies = {1: "Java와 Java, 보안을 공부", 2: "cobol " * 9, 3: None, 9: "java"}
