@@ -70,12 +70,13 @@ def raw_envelopes(responses: DataFrame, items: DataFrame, tz: str = BUSINESS_TZ)
     """One row per status-200 response of each counted attempt, with its envelope.
 
     Postings are gathered per response, which holds at most one page of
-    items, so no group grows with the data.
+    items, so no group grows with the data. They are dealt by response first,
+    so that one shuffle serves for removing copies and for gathering.
     """
     landed = counted_responses(responses, tz).join(
         responses.select("response_id", "total"), "response_id", "inner"
     )
-    per_response = distinct_items(items).groupBy("response_id").agg(
+    per_response = distinct_items(items.repartition("response_id")).groupBy("response_id").agg(
         F.array_sort(F.collect_list(F.struct("item_no", api_posting().alias("job")))).alias("ordered")
     )
     job_type = per_response.schema["ordered"].dataType.elementType["job"].dataType

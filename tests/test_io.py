@@ -90,6 +90,12 @@ def test_raw_envelopes_round_trip(spark, scratch):
     assert landed.count() == collection.counted_responses(responses).count()
 
 
+def test_envelopes_shuffle_items_once(spark, capsys):
+    raw_json.raw_envelopes(*_inputs(spark)).explain()
+    exchanges = [line for line in capsys.readouterr().out.splitlines() if " Exchange " in line]
+    assert exchanges and not any("item_no" in line for line in exchanges)
+
+
 def test_empty_envelope_gives_zero_postings(spark, scratch):
     path = os.path.join(scratch, "empty.json")
     with open(path, "w", encoding="utf-8") as out:
