@@ -75,6 +75,17 @@ def test_components_of_a_long_chain(spark):
     assert found == {**dict.fromkeys(range(61), 0), 100: 100, 101: 100}
 
 
+@pytest.mark.parametrize("task_links, rounds", [(1 << 18, 1), (5, None)])
+def test_links_that_fit_one_task_need_one_round(spark, monkeypatch, task_links, rounds):
+    links = spark.createDataFrame([(i, (i * 7 + 1) % 90) for i in range(90)], "a long, b long").repartition(9)
+    measured, progress = [], components._progress
+    monkeypatch.setattr(components, "_progress", lambda links: measured.append(1) or progress(links))
+    found = {r.node: r.component for r in components.components(links, task_links).collect()}
+    lowest = {b: a for a, b in components.spanning_links((r.a, r.b) for r in links.collect())}
+    assert found == {i: lowest.get(i, i) for i in range(90)}
+    assert len(measured) == rounds if rounds else len(measured) > 1
+
+
 def test_near_duplicate_embeddings(spark):
     rng = np.random.default_rng(6)
     centres = rng.normal(size=(12, 16))
