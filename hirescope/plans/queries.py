@@ -165,9 +165,9 @@ def raw_to_lake_round_trip(spark: SparkSession, root: str) -> DataFrame:
     rebuilt = raw_json.lake_rows_from_envelopes(raw_json.read_raw_json(spark, raw_root)).select(*columns)
     rebuilt.write.partitionBy(*SLOT_COLUMNS).parquet(lake_root)
     rebuilt = spark.read.schema(rebuilt.schema).parquet(lake_root).select(*columns)
-    difference = raw_json.differing_rows(rebuilt, build_lake(spark, root).select(*columns)).first()
-    if difference:
-        raise ValueError(f"the lake rebuilt from raw files differs: {difference}")
+    published = build_lake(spark, root).select(*columns)
+    if not raw_json.same_rows(rebuilt, published):
+        raise ValueError(f"the lake rebuilt from raw files differs: {raw_json.differing_rows(rebuilt, published).first()}")
     return rebuilt
 
 

@@ -96,12 +96,12 @@ def raw_envelopes(responses: DataFrame, items: DataFrame, tz: str = BUSINESS_TZ)
 
 
 def write_raw_snapshots(envelopes: DataFrame, root: str) -> None:
-    """Write envelopes as JSON lines, one folder per slot; rewritten slots are replaced."""
+    """Write envelopes as gzipped JSON lines, one folder per slot; rewritten slots are replaced."""
     (
         envelopes.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("snapshot_date", "snapshot_hour")
-        .json(root)
+        .json(root, compression="gzip")
     )
 
 
@@ -179,10 +179,22 @@ def read_run_documents(spark: SparkSession, path: str, tz: str = BUSINESS_TZ) ->
     )
 
 
+def _with_surplus(left: DataFrame, right: DataFrame) -> DataFrame:
+    return left.withColumn("surplus", F.lit(1)).unionByName(right.withColumn("surplus", F.lit(-1)))
+
+
 def differing_rows(left: DataFrame, right: DataFrame) -> DataFrame:
     """Rows that the two tables don't hold equally often, with `surplus`: how much oftener `left` does.
 
     Both sides are counted in one aggregation, so a row that is repeated very often is no burden.
     """
-    both = left.withColumn("surplus", F.lit(1)).unionByName(right.withColumn("surplus", F.lit(-1)))
-    return both.groupBy(*left.columns).agg(F.sum("surplus").alias("surplus")).where("surplus != 0")
+    return _with_surplus(left, right).groupBy(*left.columns).agg(F.sum("surplus").alias("surplus")).where("surplus != 0")
+
+
+def same_rows(left: DataFrame, right: DataFrame) -> bool:
+    """Whether the two tables hold the same rows equally often. Only the rows' digests are shuffled."""
+    # With NULLs and whole timestamps, different rows give different texts.
+    options = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*left.columns), options), 256)).alias("digest")
+    counts = _with_surplus(left, right).select(digest, "surplus").groupBy("digest").agg(F.sum("surplus").alias("surplus"))
+    return counts.where("surplus != 0").isEmpty()

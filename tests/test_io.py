@@ -88,6 +88,7 @@ def test_raw_envelopes_round_trip(spark, scratch):
     assert spark_rows(from_raw.select(*direct.columns)) == spark_rows(direct)
     # One folder per slot, one line per status-200 response of the counted attempts.
     assert landed.count() == collection.counted_responses(responses).count()
+    assert all(file.endswith(".json.gz") for file in landed.inputFiles())
 
 
 def test_envelopes_shuffle_items_once(spark, capsys):

@@ -46,6 +46,10 @@ def test_differing_rows_counts_repeats_in_both_directions(spark):
     right = spark.createDataFrame([("a", 1), (None, 2), ("c", 3), ("c", 3), ("d", None)], "x string, y int")
     assert {tuple(r) for r in raw_json.differing_rows(left, right).collect()} == {("a", 1, 1), ("c", 3, -1), ("d", None, -1)}
     assert raw_json.differing_rows(left, left).isEmpty()
+    assert raw_json.same_rows(left, left.repartition(3)) and not raw_json.same_rows(left, right)
+    # The same values in other columns, and the same rows in other numbers, are a difference.
+    one, other = (spark.createDataFrame([row], "x string, y string") for row in (("a", None), (None, "a")))
+    assert not raw_json.same_rows(one, other) and not raw_json.same_rows(one, one.unionByName(one))
 
 
 HOURS = [dt.datetime(2025, 3, 1, 1 + 2 * n) for n in range(6)]
