@@ -213,6 +213,7 @@ def complete_snapshots(rows: DataFrame, damaged: DataFrame, tz: str = BUSINESS_T
     """Lake rows with id, and what damaged runs lost, with its values from the last run before.
 
     Added columns: `recovered`, and `source_run_ts` with the run that a row's values come from.
+    Delivered rows stay where they are, and added ones are dealt by slot, ready to be written by slot.
     """
     lost = lost_postings(rows, damaged).withColumnRenamed("run_ts", "lost_run_ts")
     known = rows.where("id IS NOT NULL").withColumn("source_run_ts", F.col("run_ts"))
@@ -222,6 +223,7 @@ def complete_snapshots(rows: DataFrame, damaged: DataFrame, tz: str = BUSINESS_T
     source = source.groupBy("source_run_ts", "shard", "id").agg(last)
     added = lost.join(source, ["source_run_ts", "shard", "id"]).select("row.*", "lost_run_ts")
     added = with_slot(added.withColumn("run_ts", F.col("lost_run_ts")), tz).select(*known.columns)
+    added = added.repartition("snapshot_date", "snapshot_hour", F.pmod(F.xxhash64("id"), F.lit(16)))
     return known.withColumn("recovered", F.lit(False)).unionByName(added.withColumn("recovered", F.lit(True)))
 
 

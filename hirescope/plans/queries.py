@@ -174,11 +174,11 @@ def raw_to_lake_round_trip(spark: SparkSession, root: str) -> DataFrame:
 def complete_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Store snapshots completed with what failed requests lost; list their postings and where they come from."""
     responses, items = _inputs(spark, root)
-    rows = _written_once(spark, lake.lake_rows(responses, items), "lake-rows")
+    # Stored by slot, so that only the added rows need a shuffle to be written by slot.
+    rows = _written_once(spark, lake.lake_rows(responses, items, responses_per_file=1000), "lake-rows")
     out = scratch_path(spark, "complete-lake")
     completed = collection.complete_snapshots(rows, collection.damaged_runs(responses))
-    spread = completed.repartition(*SLOT_COLUMNS, F.pmod(F.xxhash64("id"), F.lit(16)))
-    spread.write.partitionBy(*SLOT_COLUMNS).parquet(out)
+    completed.write.partitionBy(*SLOT_COLUMNS).parquet(out)
     return spark.read.schema(completed.schema).parquet(out).select("run_ts", "shard", "id", "recovered", "source_run_ts").distinct()
 
 

@@ -61,7 +61,7 @@ def responses(spark, rows):
     return spark.createDataFrame(made, RESPONSES_DDL)
 
 
-def test_two_damaged_runs_in_a_row_are_filled_from_before(spark):
+def test_two_damaged_runs_in_a_row_are_filled_from_before(spark, capsys):
     log = responses(spark, [(n, 1, None, 200) for n in range(6)] + [(2, 1, 1, 500), (3, 1, 1, 429), (5, 1, 1, 500), (0, 2, None, 500), (1, 2, None, 200)])
     seen = [(0, "a", "old"), (1, "a", "new"), (4, "a", "later"), (1, "b", "b"), (1, "b", "b again"), (3, "b", "b"), (4, "b", "b"), (0, "c", "c"), (2, None, "x")]
     rows = spark.createDataFrame(
@@ -75,6 +75,11 @@ def test_two_damaged_runs_in_a_row_are_filled_from_before(spark):
         (2, "a", "new", 1, 14), (3, "a", "new", 1, 16), (2, "b", "b again", 1, 14),
     }
     assert len(added) == 3 and completed.where("NOT recovered").count() == 8
+    # Only added rows are dealt by slot; delivered ones are not shuffled.
+    completed.where("NOT recovered").explain()
+    assert "Exchange" not in capsys.readouterr().out
+    completed.where("recovered").explain()
+    assert "Exchange hashpartitioning(snapshot_date" in capsys.readouterr().out
 
 
 def test_mart_by_arrival_needs_dated_folders_with_snapshots(spark, tmp_path):
