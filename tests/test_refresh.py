@@ -1,6 +1,7 @@
 """The incremental refresh between batches, after a restart and after a replay."""
 
 import datetime as dt
+import os
 from collections import Counter
 
 import pytest
@@ -41,6 +42,20 @@ def test_days_keep_their_rows_between_batches(spark, scratch, collected):
     assert spark_rows(jobs.read_mart(spark, mart_root)) == spark_rows(mart.build_mart(responses, items))
 
 
+def test_slots_get_one_file_however_many_tasks_there_are(spark, scratch, collected):
+    landing = refresh.Landing(f"{scratch}/responses", f"{scratch}/items")
+    landing.append(*collected)
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        refresh.run_refresh(spark, landing, f"{scratch}/progress", [refresh.LakeAndMart(f"{scratch}/lake", f"{scratch}/mart")])
+    finally:
+        spark.conf.set(merging, before)
+    files = Counter(os.path.dirname(f) for f in spark.read.parquet(f"{scratch}/lake").inputFiles())
+    assert len(files) > 2 and set(files.values()) == {1}
+
+
 def test_each_posting_is_emitted_once(spark, scratch, collected):
     responses, items = collected
     landing = refresh.Landing(f"{scratch}/responses", f"{scratch}/items")
