@@ -56,6 +56,14 @@ def test_slots_get_one_file_however_many_tasks_there_are(spark, scratch, collect
     assert len(files) > 2 and set(files.values()) == {1}
 
 
+def test_chosen_lake_columns_are_the_only_ones_read(spark, collected):
+    items = tables.read_feed_items(spark, data_dir("sf0.001"))
+    few = lake.lake_rows(collected[0], items, columns=["id", "title", "read_cnt", "opening_date", "location_name"])
+    assert spark_rows(few) == spark_rows(lake.lake_rows(collected[0], items).select(*few.columns))
+    plan = few._jdf.queryExecution().executedPlan().toString()
+    assert "title" in plan and not any(field in plan for field in ("keyword", "salary", "company"))
+
+
 def test_each_posting_is_emitted_once(spark, scratch, collected):
     responses, items = collected
     landing = refresh.Landing(f"{scratch}/responses", f"{scratch}/items")
